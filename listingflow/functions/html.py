@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 _ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _ATTRS_LAZY = r"""(?:[^>"']|"[^"]*"|'[^']*')*?"""
 # Any markup that is not text: comment, tag, doctype or processing instruction.
-_MARKUP = r"""(?s)<!--.*?-->|</?[A-Za-z](?:[^>"']|"[^"]*"|'[^']*')*>|<![^>]*>|<\?[^>]*>"""
+_MARKUP_NOFLAG = r"""(?s:<!--.*?-->)|</?[A-Za-z](?:[^>"']|"[^"]*"|'[^']*')*>|<![^>]*>|<\?[^>]*>"""
+_MARKUP = "(?s)" + _MARKUP_NOFLAG
 # Whitespace as Python's str.strip() sees it, including no-break spaces.
 _WS = r"[\s\x1c-\x1f]"
 
@@ -105,35 +106,60 @@ def text_of(fragment: Column) -> Column:
     return decode_entities(F.regexp_replace(fragment, _MARKUP, ""))
 
 
+def _nbsp_to_char(s: Column) -> Column:
+    # Decode no-break-space references first so that trimming sees them as whitespace.
+    return F.regexp_replace(s, r"(?i)&nbsp;|&#160;|&#x0*a0;", "\u00a0")
+
+
 def stripped_text_of(fragment: Column) -> Column:
-    """Each text node trimmed, empty nodes dropped, the rest joined with no separator."""
-    nodes = F.split(fragment, _MARKUP)
-    trimmed = F.transform(nodes, lambda t: strip_ws(decode_entities(t)))
-    return F.array_join(F.filter(trimmed, lambda t: t != ""), "")
+    """Each text node trimmed, empty nodes dropped, the rest joined with no separator.
+
+    Removing every piece of markup together with the whitespace around it trims each text node
+    at its tag-side ends in one regex pass; the outer ends are trimmed after.
+    """
+    text = F.regexp_replace(_nbsp_to_char(fragment), r"(?U)%s*(?:%s)%s*" % (_WS, _MARKUP_NOFLAG, _WS), "")
+    return strip_ws(decode_entities(text))
+
+
+def stripped_texts_of(fragments: Column) -> Column:
+    """``stripped_text_of`` applied to every element of an array of fragments.
+
+    The elements are joined with a control character that HTML text never holds, cleaned in one
+    regex pass and split again, instead of evaluating a lambda per element.
+    """
+    sep = "\u0001"
+    joined = F.array_join(fragments, sep)
+    cleaned = F.regexp_replace(
+        _nbsp_to_char(joined), r"(?U)%s*(?:%s)%s*" % (_WS, _MARKUP_NOFLAG, _WS), ""
+    )
+    cleaned = F.regexp_replace(decode_entities(cleaned), r"(?U)%s*\x01%s*" % (_WS, _WS), sep)
+    parts = F.split(strip_ws(cleaned), sep)
+    return F.when(F.size(fragments) > 0, parts).otherwise(F.array().cast("array<string>"))
 
 
 def spaced_text_of(fragment: Column) -> Column:
     """Text nodes joined with one space, entities decoded; null or empty input gives null."""
-    nodes = F.filter(F.split(fragment, _MARKUP), lambda t: t != "")
-    joined = decode_entities(F.array_join(nodes, " "))
+    inner = F.regexp_replace(fragment, r"^(?:%s)+|(?:%s)+$" % (_MARKUP_NOFLAG, _MARKUP_NOFLAG), "")
+    joined = decode_entities(F.regexp_replace(inner, r"(?:%s)+" % _MARKUP_NOFLAG, " "))
     return F.when(fragment.isNull() | (fragment == ""), F.lit(None)).otherwise(joined)
 
 
 def attr_value(start_tag: Column, attr: str) -> Column:
     """Decoded value of attribute ``attr`` in a start tag; null when the attribute is absent."""
-    raw = F.regexp_extract(
-        start_tag,
-        r"(?s)^<[^\s/>]+" + _ATTRS_LAZY + r"\s(?i:%s)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+)" % attr,
-        1,
+    raw = F.get(
+        F.regexp_extract_all(
+            start_tag,
+            F.lit(r"(?s)^<[^\s/>]+" + _ATTRS_LAZY + r"\s(?i:%s)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+)" % attr),
+            F.lit(1),
+        ),
+        0,
     )
-    unquoted = F.regexp_replace(raw, r"(?s)^([\"'])(.*)\1$", "$2")
-    return F.when(raw == "", F.lit(None)).otherwise(decode_entities(unquoted))
+    return decode_entities(F.regexp_replace(raw, r"(?s)^([\"'])(.*)\1$", "$2"))
 
 
 def first_match(html: Column, pattern: str, group: int = 0) -> Column:
     """First match of ``pattern`` (or one of its groups); null when nothing matches."""
-    whole = F.regexp_extract(html, pattern, 0)
-    return F.when(whole == "", F.lit(None)).otherwise(F.regexp_extract(html, pattern, group))
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), F.lit(group)), 0)
 
 
 def all_matches(html: Column, pattern: str, group: int = 0) -> Column:

@@ -53,6 +53,7 @@ SELLER_SCHEMA = T.StructType([
 ])
 # Objects whose explicit null makes a listing unusable.
 REQUIRED_OBJECTS = ("vehicle", "location", "seller", "prices")
+_ENTRY_ARRAY = "array<struct<si:int,section:string,pos:int,label:string,value:string>>"
 
 
 def embedded_json_text(html: Column) -> Column:
@@ -183,55 +184,69 @@ def _section_content(clean: Column, section: str) -> Column:
     return F.regexp_extract(clean, H.element("section", start), 1)
 
 
-def section_entries(html: Column) -> Column:
-    """Array of (section, pos, label, value) over the six sections, in section then pair order.
-
-    In each section the n-th ``dt`` pairs with the n-th ``dd``, stopping at the shorter list;
-    label and value are their text nodes trimmed one by one and joined with no separator.
-    """
-    clean = H.drop_ignorable(html)
-    parts = []
-    for name in SECTIONS:
-        content = _section_content(clean, name)
-        dts = H.all_matches(content, DT, 1)
-        dds = H.all_matches(content, DD, 1)
-        n = F.least(F.size(dts), F.size(dds))
-        pairs = F.arrays_zip(F.slice(dts, 1, n).alias("dt"), F.slice(dds, 1, n).alias("dd"))
-        entries = F.transform(
-            pairs,
-            lambda p, i: F.struct(
-                F.lit(name).alias("section"), i.alias("pos"),
-                H.stripped_text_of(p["dt"]).alias("label"), H.stripped_text_of(p["dd"]).alias("value"),
-            ),
+def _entry_builder(si: int):
+    def build(p: Column, pos: Column) -> Column:
+        return F.struct(
+            F.lit(si).alias("si"), F.lit(SECTIONS[si]).alias("section"), pos.alias("pos"),
+            p["dt"].alias("label"), p["dd"].alias("value"),
         )
-        parts.append(F.coalesce(entries, F.array()))
-    return F.concat(*parts)
+    return build
 
 
-def with_section_entries(detail_pages: DataFrame, name: str = "_entries") -> DataFrame:
-    """Add the ordered section entries of each fetched page as column ``name``."""
-    return detail_pages.where(F.col("html").isNotNull()).withColumn(name, section_entries(F.col("html")))
+def with_section_entries(df: DataFrame, name: str = "_entries", html_col: str = "html") -> DataFrame:
+    """Add column ``name``: (si, section, pos, label, value) entries of the six sections.
+
+    Sections come in merge order and pairs in page order. In each section the n-th ``dt``
+    pairs with the n-th ``dd``, stopping at the shorter list; label and value are their text
+    nodes trimmed one by one and joined with no separator. Rows with null HTML get an empty
+    array. Every stage is its own projection, so each regex runs once per row.
+    """
+    idx = range(len(SECTIONS))
+    step = df.withColumn("_clean", H.drop_ignorable(F.col(html_col)))
+    step = step.withColumns({"_sc%d" % i: _section_content(F.col("_clean"), SECTIONS[i]) for i in idx}).drop("_clean")
+    step = step.withColumns({
+        **{"_dt%d" % i: H.all_matches(F.col("_sc%d" % i), DT, 1) for i in idx},
+        **{"_dd%d" % i: H.all_matches(F.col("_sc%d" % i), DD, 1) for i in idx},
+    }).drop(*["_sc%d" % i for i in idx])
+    n = {i: F.least(F.size("_dt%d" % i), F.size("_dd%d" % i)) for i in idx}
+    step = step.withColumns({
+        **{"_lb%d" % i: H.stripped_texts_of(F.slice("_dt%d" % i, 1, n[i])) for i in idx},
+        **{"_vl%d" % i: H.stripped_texts_of(F.slice("_dd%d" % i, 1, n[i])) for i in idx},
+    }).drop(*["_dt%d" % i for i in idx], *["_dd%d" % i for i in idx])
+    parts = []
+    for i in idx:
+        pairs = F.arrays_zip(F.col("_lb%d" % i).alias("dt"), F.col("_vl%d" % i).alias("dd"))
+        entries = F.transform(pairs, _entry_builder(i))
+        parts.append(F.coalesce(entries, F.array().cast(_ENTRY_ARRAY)))
+    return step.withColumn(name, F.concat(*parts)).drop(*["_lb%d" % i for i in idx], *["_vl%d" % i for i in idx])
 
 
 def section_pairs(detail_pages: DataFrame) -> DataFrame:
     """(url, section, pos, label, value): one row per dt/dd pair of the six sections."""
-    return with_section_entries(detail_pages).select("url", F.explode("_entries").alias("e")).select(
+    fetched = detail_pages.where(F.col("html").isNotNull())
+    return with_section_entries(fetched).select("url", F.explode("_entries").alias("e")).select(
         "url", "e.section", "e.pos", "e.label", "e.value"
     )
 
 
 def _first_keys_last_values(entries: Column, key: str, value: str) -> Column:
-    """Entries reduced to one per key: position of the first occurrence, value of the last."""
+    """Entries reduced to one per key: position of the first occurrence, value of the last.
+
+    Repeated labels are rare, so the quadratic reduction only runs on rows that have one.
+    """
+    as_kv = F.transform(entries, lambda e: F.struct(e[key].alias("key"), e[value].alias("value")))
+    keys = F.transform(entries, lambda e: e[key])
     firsts = F.filter(
         entries, lambda e, i: ~F.exists(F.slice(entries, 1, i), lambda x: x[key] == e[key])
     )
-    return F.transform(
+    reduced = F.transform(
         firsts,
         lambda e: F.struct(
             e[key].alias("key"),
             F.element_at(F.filter(entries, lambda x: x[key] == e[key]), -1)[value].alias("value"),
         ),
     )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), as_kv).otherwise(reduced)
 
 
 def _as_kv(arr: Column) -> Column:
@@ -240,11 +255,12 @@ def _as_kv(arr: Column) -> Column:
 
 def merged_entries(entries: Column) -> Column:
     """Ordered (key, value) entries of the merged sections; equipment nested as JSON under options."""
-    plain = F.filter(entries, lambda e: e["section"] != EQUIPMENT_SECTION)
-    equipment = F.filter(entries, lambda e: e["section"] == EQUIPMENT_SECTION)
+    plain = F.filter(entries, lambda e: e["si"] != SECTIONS.index(EQUIPMENT_SECTION))
+    equipment = F.filter(entries, lambda e: e["si"] == SECTIONS.index(EQUIPMENT_SECTION))
     equip_json = F.to_json(F.map_from_entries(_first_keys_last_values(equipment, "label", "value")))
-    before = F.filter(plain, lambda e: F.array_position(F.array(*[F.lit(s) for s in SECTIONS[:3]]), e["section"]) > 0)
-    after = F.filter(plain, lambda e: F.array_position(F.array(*[F.lit(s) for s in SECTIONS[:3]]), e["section"]) == 0)
+    equip_index = SECTIONS.index(EQUIPMENT_SECTION)
+    before = F.filter(plain, lambda e: e["si"] < equip_index)
+    after = F.filter(plain, lambda e: e["si"] > equip_index)
     options = F.when(
         F.size(equipment) > 0,
         F.array(F.struct(F.lit("options").alias("key"), equip_json.alias("value"))),
@@ -271,7 +287,7 @@ def with_merged_sections(detail_pages: DataFrame) -> DataFrame:
     Each step is its own projection so that the large array expressions are computed once per
     row and never copied into the lambdas of the next step.
     """
-    entries = with_section_entries(detail_pages)
+    entries = with_section_entries(detail_pages.where(F.col("html").isNotNull()))
     return entries.withColumn("_merged", merged_entries(F.col("_entries"))).drop("_entries")
 
 

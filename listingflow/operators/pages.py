@@ -22,6 +22,7 @@ PAGINATION_ITEM = H.element("li", H.open_tag_with_class("li", "pagination-item")
 BUTTON = H.element("button")
 # kW and hp as printed on a card, e.g. "85 kW (116 hp)"; \d and \s follow Unicode rules.
 POWER = r"(?U)(\d+)\s*kW\s*\((\d+)\s*hp\)"
+SUMMARY_FIELDS = ("ad_title", "make_orig", "model_orig", "price", "mileage", "kw", "hp", "ad_url")
 
 
 def card_htmls(html: Column) -> Column:
@@ -49,20 +50,32 @@ def power_text(card: Column) -> Column:
     return H.text_of(H.first_match(card, POWER_SPAN, 1))
 
 
-def card_summary_columns(card: Column, cfg: SiteConfig = DEFAULT) -> list[Column]:
-    """Summary fields of one card element as named columns."""
-    start = F.regexp_extract(card, "^" + H.open_tag("article"), 0)
-    power = power_text(card)
-    return [
-        H.strip_ws(H.text_of(H.first_match(card, H2, 1))).alias("ad_title"),
-        H.attr_value(start, "data-make").alias("make_orig"),
-        H.attr_value(start, "data-model").alias("model_orig"),
-        H.attr_value(start, "data-price").alias("price"),
-        H.attr_value(start, "data-mileage").alias("mileage"),
-        F.nullif(F.regexp_extract(power, POWER, 1), F.lit("")).alias("kw"),
-        F.nullif(F.regexp_extract(power, POWER, 2), F.lit("")).alias("hp"),
-        detail_link(card, cfg).alias("ad_url"),
-    ]
+def with_card_fields(cards: DataFrame, cfg: SiteConfig = DEFAULT, card_col: str = "card") -> DataFrame:
+    """Replace the raw ``card`` HTML by its guid and summary fields.
+
+    Columns added: guid, ad_title, make_orig, model_orig, price, mileage, kw, hp, ad_url. The
+    card's start tag, title, power text and link tag are cut out in a first projection so each
+    pattern runs once per card.
+    """
+    card = F.col(card_col)
+    step = cards.withColumns({
+        "_start": F.regexp_extract(card, "^" + H.open_tag("article"), 0),
+        "_title": H.first_match(card, H2, 1),
+        "_power": power_text(card),
+        "_href": H.attr_value(H.first_match(card, TITLE_LINK, 0), "href"),
+    }).drop(card_col)
+    start = F.col("_start")
+    return step.withColumns({
+        "guid": H.attr_value(start, "data-guid"),
+        "ad_title": H.strip_ws(H.text_of(F.col("_title"))),
+        "make_orig": H.attr_value(start, "data-make"),
+        "model_orig": H.attr_value(start, "data-model"),
+        "price": H.attr_value(start, "data-price"),
+        "mileage": H.attr_value(start, "data-mileage"),
+        "kw": F.nullif(F.regexp_extract(F.col("_power"), POWER, 1), F.lit("")),
+        "hp": F.nullif(F.regexp_extract(F.col("_power"), POWER, 2), F.lit("")),
+        "ad_url": F.concat(F.lit(cfg.base_url), F.col("_href")),
+    }).drop("_start", "_title", "_power", "_href")
 
 
 def explode_cards(list_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -82,10 +95,8 @@ def card_guids(list_pages: DataFrame) -> DataFrame:
 
 def card_summaries(list_pages: DataFrame, cfg: SiteConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Title, make, model, price, mileage, kW, hp and link of every card."""
-    cards = explode_cards(list_pages, keep)
-    return cards.select(
-        "page_id", *keep, "pos", card_guid(F.col("card")).alias("guid"),
-        *card_summary_columns(F.col("card"), cfg),
+    return with_card_fields(explode_cards(list_pages, keep), cfg).select(
+        "page_id", *keep, "pos", "guid", *SUMMARY_FIELDS
     )
 
 
@@ -96,11 +107,11 @@ def detail_links(list_pages: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
 
 def parse_power(list_pages: DataFrame) -> DataFrame:
     """(page_id, pos, kw, hp) from each card's power text; both null without a full match."""
-    power = power_text(F.col("card"))
-    return explode_cards(list_pages).select(
+    power = explode_cards(list_pages).select("page_id", "pos", power_text(F.col("card")).alias("_power"))
+    return power.select(
         "page_id", "pos",
-        F.nullif(F.regexp_extract(power, POWER, 1), F.lit("")).alias("kw"),
-        F.nullif(F.regexp_extract(power, POWER, 2), F.lit("")).alias("hp"),
+        F.nullif(F.regexp_extract(F.col("_power"), POWER, 1), F.lit("")).alias("kw"),
+        F.nullif(F.regexp_extract(F.col("_power"), POWER, 2), F.lit("")).alias("hp"),
     )
 
 
@@ -196,10 +207,7 @@ def kept_cards(list_pages: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
         "page_id", "search_url", "search_ord", "page",
         F.posexplode_outer(card_htmls(F.col("html"))).alias("pos", "card"),
     )
-    fields = cards.select(
-        "page_id", "search_url", "search_ord", "page", "pos",
-        card_guid(F.col("card")).alias("guid"), *card_summary_columns(F.col("card"), cfg),
-    )
+    fields = with_card_fields(cards, cfg)
     per_search = Window.partitionBy("search_url")
     per_page = Window.partitionBy("search_url", "page")
     marked = fields.withColumn("_b", F.min(F.when(F.col("pos").isNull(), F.col("page"))).over(per_search)).withColumn(

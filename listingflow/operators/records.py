@@ -60,11 +60,10 @@ def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "a
     """
     pages = detail_pages.select("url", "html")
     joined = cards.join(pages, cards[link_col] == pages["url"], "left")
-    fetched = joined.withColumns({
+    fetched = D.with_section_entries(joined.withColumns({
         "_fetched": F.col("html").isNotNull(),
         "_json": D.embedded_json_text(F.col("html")),
-        "_entries": D.section_entries(F.col("html")),
-    })
+    }))
     merged = fetched.withColumn("_merged", D.merged_entries(F.col("_entries"))).drop("_entries", "html")
     fielded = merged.withColumn("_fields", F.map_from_entries(D.renamed_entries(F.col("_merged")))).drop("_merged")
     parsed = D.with_parsed_listing(fielded)

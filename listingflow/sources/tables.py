@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame with fewer partitions than the cluster has cores.
+
+    Page tables hold few, heavy rows: a small file can be a single split whose regex work would
+    then run in one task. Large inputs already have enough splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_table(
     spark: SparkSession,
     path: str,
