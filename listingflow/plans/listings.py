@@ -61,9 +61,11 @@ def records_from_attached(attached: DataFrame, history: DataFrame, cfg: SiteConf
     Arrival columns (search_ord, page, pos, page_id) follow the 60 columns.
     """
     ok = attached.where(F.col("status") == "ok")
-    merged = R.coalesce_sources(ok)
-    fresh = R.drop_existing(merged, history)
-    return R.conform_schema(R.stamp_records(fresh, cfg), keep=ARRIVAL)
+    # The stored-id check runs on the JSON id before the 60 columns are built, so the join sits
+    # below the wide projection rather than above it.
+    ids = history.select(F.col("record_id").alias("_known_id")).where(F.col("_known_id").isNotNull())
+    fresh = ok.join(ids, ok["_j_record_id"] == ids["_known_id"], "left_anti")
+    return R.conform_schema(R.stamp_records(R.coalesce_sources(fresh), cfg), keep=ARRIVAL)
 
 
 def build_listings(
