@@ -11,15 +11,46 @@ from pyspark.sql import functions as F
 
 from listingflow.config import DEFAULT, SiteConfig
 
+# Reference SQL (DuckDB) for the default settings: the lowest answered attempt within three decides.
+RESOLVE_FETCHES_SQL = """
+WITH first AS (
+  SELECT url, min({'attempt': attempt, 'status': status}) FILTER (WHERE attempt <= 3 AND status IS NOT NULL) AS d
+  FROM fetch_log GROUP BY url
+)
+SELECT url,
+  CASE WHEN d IS NULL THEN 'exhausted' WHEN d.status = 200 THEN 'ok' ELSE 'http_error' END AS outcome,
+  d.status AS status, d.attempt AS attempt
+FROM first
+"""
+
+REFETCH_QUEUE_SQL = """
+WITH first AS (
+  SELECT url, min({'attempt': attempt, 'status': status}) FILTER (WHERE attempt <= 3 AND status IS NOT NULL) AS d,
+         max(fetched_at) FILTER (WHERE attempt <= 3) AS last_try
+  FROM fetch_log GROUP BY url
+)
+SELECT url, CASE WHEN d IS NULL THEN 'exhausted' ELSE 'http_error' END AS outcome, d.status AS status, last_try
+FROM first WHERE d IS NULL OR (d.status <> 200 AND d.status >= 500)
+"""
+
+FETCH_FAILURE_SUMMARY_SQL = """
+WITH first AS (
+  SELECT url, min({'attempt': attempt, 'status': status}) FILTER (WHERE attempt <= 3 AND status IS NOT NULL) AS d,
+         count(DISTINCT attempt) FILTER (WHERE attempt <= 3) AS tries
+  FROM fetch_log GROUP BY url
+)
+SELECT CASE WHEN contains(url, '/lst/') THEN 'list' WHEN contains(url, '/offers/') THEN 'detail' ELSE 'other' END AS kind,
+  CASE WHEN d IS NULL THEN 'exhausted' WHEN d.status = 200 THEN 'ok' ELSE 'http_error' END AS outcome,
+  count(*) AS urls, sum(tries) AS attempts
+FROM first GROUP BY ALL
+"""
+
 
 def _decision_aggs(cfg: SiteConfig) -> list[Column]:
     considered = F.col("attempt") <= cfg.max_attempts
     answered = considered & F.col("status").isNotNull()
-    deciding = F.when(answered, F.col("attempt"))
-    return [
-        F.min(deciding).alias("attempt"),
-        F.min_by(F.col("status"), deciding).alias("status"),
-    ]
+    first = F.min(F.when(answered, F.struct("attempt", "status")))
+    return [first["attempt"].alias("attempt"), first["status"].alias("status")]
 
 
 def _outcome(status: Column, attempt: Column) -> Column:

@@ -17,7 +17,67 @@ from listingflow.config import (
 from listingflow.functions.sizing import broadcast_if_small
 from listingflow.functions.values import slug
 
+from listingflow.operators.taxonomy import MODEL_LIMITS_SQL
+
 NODE_KEYS = ("make", "model", "level", "year", "body_type", "gear")
+
+# Reference SQL (DuckDB) for the default settings: cap 400, guard 100,000.
+FILTER_INVENTORY_SQL = """
+WITH limits AS (%s)
+SELECT i.* FROM inventory i
+WHERE i.price >= 20000 AND i.country IN ('D','A','B','E','F','I','L','NL') AND i.kind = 'C'
+  AND i.state IN ('N','U') AND i.damaged = false
+  AND EXISTS (SELECT 1 FROM limits l WHERE l.make = lower(i.make) AND l.model = lower(i.model) AND i.reg_year <= l.year_to)
+""" % MODEL_LIMITS_SQL
+FACET_COUNTS_SQL = """
+WITH f AS (%s),
+a AS (SELECT DISTINCT id, lower(make) AS make, lower(model) AS model, reg_year AS year, body AS body_type, gear FROM f)
+SELECT make, model, 0 AS level, NULL::INTEGER AS year, NULL::VARCHAR AS body_type, NULL::VARCHAR AS gear, count(DISTINCT id) AS n
+FROM a GROUP BY make, model
+UNION ALL
+SELECT make, model, 1, year, NULL, NULL, count(DISTINCT id) FROM a WHERE year IS NOT NULL GROUP BY make, model, year
+UNION ALL
+SELECT make, model, 2, year, body_type, NULL, count(DISTINCT id) FROM a
+WHERE year IS NOT NULL AND body_type IS NOT NULL GROUP BY make, model, year, body_type
+UNION ALL
+SELECT make, model, 3, year, body_type, gear, count(DISTINCT id) FROM a
+WHERE year IS NOT NULL AND body_type IS NOT NULL AND gear IS NOT NULL GROUP BY make, model, year, body_type, gear
+""" % FILTER_INVENTORY_SQL
+SPLIT_SEARCHES_SQL = """
+WITH limits AS (%s), counts AS (%s),
+l0 AS (
+  SELECT l.make, l.model, l.year_to, coalesce(c.n, 0) AS n FROM limits l
+  LEFT JOIN counts c ON c.level = 0 AND c.make = l.make AND c.model = l.model
+),
+v0 AS (SELECT * FROM l0 WHERE n <> 0 AND n <= 100000),
+l1 AS (
+  SELECT c.* FROM counts c JOIN v0 ON c.make = v0.make AND c.model = v0.model
+  WHERE v0.n > 400 AND c.level = 1 AND c.year BETWEEN 1940 AND v0.year_to AND c.n <> 0
+),
+l2 AS (
+  SELECT c.* FROM counts c JOIN l1 ON c.make = l1.make AND c.model = l1.model AND c.year = l1.year
+  WHERE l1.n > 400 AND c.level = 2
+    AND c.body_type IN ('compact','convertible','coupe','suv/off-road/pick-up','station-wagon','sedans','van','transporter','other')
+    AND c.n <> 0
+),
+l3 AS (
+  SELECT c.* FROM counts c JOIN l2 ON c.make = l2.make AND c.model = l2.model AND c.year = l2.year AND c.body_type = l2.body_type
+  WHERE l2.n > 400 AND c.level = 3 AND c.gear IN ('A','M','S') AND c.n <> 0
+)
+SELECT make, model, 0 AS level, NULL::INTEGER AS year, NULL::VARCHAR AS body_type, NULL::VARCHAR AS gear, n FROM v0 WHERE n <= 400
+UNION ALL SELECT make, model, level, year, body_type, gear, n FROM l1 WHERE n <= 400
+UNION ALL SELECT make, model, level, year, body_type, gear, n FROM l2 WHERE n <= 400
+UNION ALL SELECT make, model, level, year, body_type, gear, n FROM l3
+""" % (MODEL_LIMITS_SQL, FACET_COUNTS_SQL)
+SEARCH_URLS_SQL = """
+WITH limits AS (%s)
+SELECT make, model,
+  'https://www.autoplatz.example/lst/' || replace(replace(make, ' ', '-'), '/', '%%2F') || '/'
+  || replace(replace(model, ' ', '-'), '/', '%%2F')
+  || '?atype=C&cy=D%%2CA%%2CB%%2CE%%2CF%%2CI%%2CL%%2CNL&damaged_listing=exclude&desc=1&fregto=' || year_to
+  || '&powertype=kw&pricefrom=20000&sort=age&ustate=N%%2CU' AS url
+FROM limits
+""" % MODEL_LIMITS_SQL
 # Two-phase top-k: each leaf is first ranked within this many hash buckets of its adverts.
 TOPK_BUCKETS = 32
 

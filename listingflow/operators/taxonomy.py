@@ -12,6 +12,31 @@ from pyspark.sql import functions as F
 from listingflow.config import DEFAULT, SiteConfig
 from listingflow.functions.values import ascii_int
 
+# Reference SQL (DuckDB) for run date 2026-12-14 and rows 1..12666.
+_RESOLVED_SQL = """
+SELECT _row, make, model,
+  CASE WHEN scrape_setting = 'All' THEN 2026 ELSE TRY_CAST(trim(scrape_setting, ' ') AS INTEGER) END AS year_to
+FROM taxonomy
+WHERE scrape_setting = 'All'
+   OR (regexp_full_match(trim(scrape_setting, ' '), '[0-9]+') AND TRY_CAST(trim(scrape_setting, ' ') AS INTEGER) IS NOT NULL)
+"""
+RESOLVE_YEAR_LIMITS_SQL = _RESOLVED_SQL
+SLICE_TAXONOMY_SQL = """
+WITH resolved AS (%s),
+numbered AS (
+  SELECT CASE WHEN regexp_full_match(trim(_row, ' '), '[0-9]+') THEN TRY_CAST(trim(_row, ' ') AS INTEGER) END AS row_no,
+         make, model, year_to
+  FROM resolved
+)
+SELECT row_no, make, model, year_to FROM numbered WHERE row_no BETWEEN 1 AND 12666 ORDER BY row_no
+""" % _RESOLVED_SQL
+MODEL_LIMITS_SQL = """
+WITH sliced AS (%s)
+SELECT lower(make) AS make, lower(model) AS model, arg_max(year_to, row_no) AS year_to, min(row_no) AS model_ord
+FROM sliced WHERE make IS NOT NULL AND model IS NOT NULL
+GROUP BY 1, 2 ORDER BY make, model_ord
+""" % SLICE_TAXONOMY_SQL
+
 
 def _setting_year(setting: Column, cfg: SiteConfig) -> Column:
     return F.when(setting == "All", F.lit(cfg.run_date.year)).otherwise(ascii_int(setting))

@@ -11,6 +11,12 @@ from pyspark.sql import types as T
 
 from listingflow.config import OUTPUT_COLUMNS
 
+# Reference SQL (DuckDB) of the default history queries.
+KNOWN_IDS_SQL = "SELECT DISTINCT record_id FROM stored_listings"
+SCAN_TABLE_SQL = (
+    "SELECT record_id, make_orig, date_scraped FROM stored_listings WHERE date_scraped >= '2026-12-01'"
+)
+
 LISTINGS_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in OUTPUT_COLUMNS])
 
 

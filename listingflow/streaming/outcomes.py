@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listingflow.config import DEFAULT, SiteConfig
-from listingflow.operators import fetches as FE
 
 # How late a stock row may arrive and still count in its hour; state is kept this long.
 STOCK_LATENESS = "365 days"
@@ -41,9 +40,9 @@ def start_fetch_outcomes(
     aggregate is a minimum over all rows seen.
     """
     considered = F.col("attempt") <= cfg.max_attempts
-    deciding = F.when(considered & F.col("status").isNotNull(), F.col("attempt"))
-    agg = attempts.groupBy("url").agg(
-        F.min(deciding).alias("attempt"), F.min_by(F.col("status"), deciding).alias("status")
+    first = F.min(F.when(considered & F.col("status").isNotNull(), F.struct("attempt", "status")))
+    agg = attempts.groupBy("url").agg(first.alias("_d")).select(
+        "url", F.col("_d.attempt").alias("attempt"), F.col("_d.status").alias("status")
     )
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
         _append_updates(out_dir)
