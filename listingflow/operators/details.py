@@ -253,23 +253,13 @@ def _as_kv(arr: Column) -> Column:
     return F.transform(arr, lambda e: F.struct(e["label"].alias("key"), e["value"].alias("value")))
 
 
-def merged_entries(entries: Column) -> Column:
-    """Ordered (key, value) entries of the merged sections; equipment nested as JSON under options."""
-    plain = F.filter(entries, lambda e: e["si"] != SECTIONS.index(EQUIPMENT_SECTION))
-    equipment = F.filter(entries, lambda e: e["si"] == SECTIONS.index(EQUIPMENT_SECTION))
-    equip_json = F.to_json(F.map_from_entries(_first_keys_last_values(equipment, "label", "value")))
-    equip_index = SECTIONS.index(EQUIPMENT_SECTION)
-    before = F.filter(plain, lambda e: e["si"] < equip_index)
-    after = F.filter(plain, lambda e: e["si"] > equip_index)
-    options = F.when(
-        F.size(equipment) > 0,
-        F.array(F.struct(F.lit("options").alias("key"), equip_json.alias("value"))),
+def _options_entry(equip_json: Column, n_equipment: Column) -> Column:
+    return F.when(
+        n_equipment > 0, F.array(F.struct(F.lit("options").alias("key"), equip_json.alias("value")))
     ).otherwise(F.array().cast("array<struct<key:string,value:string>>"))
-    ordered = F.concat(_as_kv(before), options, _as_kv(after))
-    return _first_keys_last_values(ordered, "key", "value")
 
 
-def renamed_entries(merged: Column) -> Column:
+def _renamed(merged: Column) -> Column:
     """Labels renamed to output columns (unmapped labels keep their name), non-columns dropped."""
     mapping = F.create_map(*[x for k, v in LABEL_MAP.items() for x in (F.lit(k), F.lit(v))])
     columns = F.array(*[F.lit(c) for c in OUTPUT_COLUMNS])
@@ -277,24 +267,49 @@ def renamed_entries(merged: Column) -> Column:
         merged,
         lambda e: F.struct(F.coalesce(F.try_element_at(mapping, e["key"]), e["key"]).alias("key"), e["value"].alias("value")),
     )
-    kept = F.filter(renamed, lambda e: F.array_contains(columns, e["key"]))
-    return _first_keys_last_values(kept, "key", "value")
+    return F.filter(renamed, lambda e: F.array_contains(columns, e["key"]))
 
 
 def with_merged_sections(detail_pages: DataFrame) -> DataFrame:
     """Add ``_merged``: ordered (key, value) entries of the merged sections of each page.
 
-    Each step is its own projection so that the large array expressions are computed once per
-    row and never copied into the lambdas of the next step.
+    Sections other than equipment merge in order, a later equal label replacing the value;
+    equipment pairs become one JSON object under ``options``. Each step is its own projection so
+    that array expressions are computed once per row and never copied into the next lambdas.
     """
-    entries = with_section_entries(detail_pages.where(F.col("html").isNotNull()))
-    return entries.withColumn("_merged", merged_entries(F.col("_entries"))).drop("_entries")
+    return merge_entries(with_section_entries(detail_pages.where(F.col("html").isNotNull())))
+
+
+def merge_entries(df: DataFrame, entries_col: str = "_entries") -> DataFrame:
+    """Replace the section entries in ``entries_col`` by the merged entries ``_merged``."""
+    equip = SECTIONS.index(EQUIPMENT_SECTION)
+    e = F.col(entries_col)
+    step = df.withColumns({
+        "_before": _as_kv(F.filter(e, lambda x: x["si"] < equip)),
+        "_after": _as_kv(F.filter(e, lambda x: x["si"] > equip)),
+        "_equip": _as_kv(F.filter(e, lambda x: x["si"] == equip)),
+    }).drop(entries_col)
+    step = step.withColumn("_equip", _first_keys_last_values(F.col("_equip"), "key", "value"))
+    step = step.withColumn(
+        "_ordered",
+        F.concat(
+            F.col("_before"),
+            _options_entry(F.to_json(F.map_from_entries(F.col("_equip"))), F.size(F.col("_equip"))),
+            F.col("_after"),
+        ),
+    ).drop("_before", "_after", "_equip")
+    return step.withColumn("_merged", _first_keys_last_values(F.col("_ordered"), "key", "value")).drop("_ordered")
 
 
 def with_section_fields(detail_pages: DataFrame) -> DataFrame:
     """Add ``_fields``: section values keyed by output column name, as ordered entries."""
-    merged = with_merged_sections(detail_pages)
-    return merged.withColumn("_fields", renamed_entries(F.col("_merged"))).drop("_merged")
+    return field_entries(with_merged_sections(detail_pages))
+
+
+def field_entries(df: DataFrame, merged_col: str = "_merged") -> DataFrame:
+    """Replace the merged entries in ``merged_col`` by ``_fields``, keyed by output column."""
+    step = df.withColumn("_kept", _renamed(F.col(merged_col))).drop(merged_col)
+    return step.withColumn("_fields", _first_keys_last_values(F.col("_kept"), "key", "value")).drop("_kept")
 
 
 def merge_sections(detail_pages: DataFrame) -> DataFrame:

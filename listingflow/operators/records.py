@@ -48,24 +48,16 @@ def page_status(link: Column) -> Column:
     )
 
 
-def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "ad_url") -> DataFrame:
-    """Cards left-joined to their detail page and reduced to fields, plus a ``status`` column.
-
-    The page is the ``detail_pages`` row whose url equals the card's link exactly. The join
-    shuffles raw pages by url and they are reduced to fields right after it, so pages of cards
-    that were already dropped are never parsed. Added columns: ``_fetched``, ``_has_json``,
-    ``_ok``, ``_null_object``, one ``_j_<column>`` per JSON-fed output column (raw text, the
-    description as plain text), ``_fields`` (section values keyed by output column) and
-    ``status``: bad_card, fetch_failed, no_json, bad_json or ok.
-    """
-    pages = detail_pages.select("url", "html")
-    joined = cards.join(pages, cards[link_col] == pages["url"], "left")
-    fetched = D.with_section_entries(joined.withColumns({
+def detail_facts(detail_pages: DataFrame) -> DataFrame:
+    """Per detail page: url, ``_fetched``, ``_has_json``, ``_ok``, ``_null_object``, one
+    ``_j_<column>`` per JSON-fed output column (raw text, the description as plain text) and
+    ``_fields`` (section values keyed by output column)."""
+    fetched = D.with_section_entries(detail_pages.select("url", "html").withColumns({
         "_fetched": F.col("html").isNotNull(),
         "_json": D.embedded_json_text(F.col("html")),
     }))
-    merged = fetched.withColumn("_merged", D.merged_entries(F.col("_entries"))).drop("_entries", "html")
-    fielded = merged.withColumn("_fields", F.map_from_entries(D.renamed_entries(F.col("_merged")))).drop("_merged")
+    fielded = D.field_entries(D.merge_entries(fetched.drop("html")))
+    fielded = fielded.withColumn("_fields", F.map_from_entries("_fields"))
     parsed = D.with_parsed_listing(fielded)
     extra = {
         "_has_json": F.col("_json").isNotNull(),
@@ -74,8 +66,23 @@ def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "a
     }
     for name, expr in D.listing_columns().items():
         extra["_j_" + name] = H.spaced_text_of(expr) if name == "description" else expr
-    out = parsed.withColumns(extra).drop("_json", "_ld", "_v", "_prices", "_loc", "_seller", "_images")
-    return out.withColumn("status", page_status(F.col(link_col)))
+    return parsed.withColumns(extra).drop("_json", "_ld", "_v", "_prices", "_loc", "_seller", "_images")
+
+
+def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "ad_url") -> DataFrame:
+    """Cards left-joined to the facts of their detail page (see ``detail_facts``) plus ``status``:
+    bad_card, fetch_failed, no_json, bad_json or ok.
+
+    The page is the ``detail_pages`` row whose url equals the card's link exactly. Pages are first
+    semi-joined to the distinct links of the given cards, so pages of adverts already dropped are
+    never parsed; the parsing then runs where the pages are, and only the small extracted facts
+    are joined back to the cards.
+    """
+    links = cards.where(F.col(link_col).isNotNull()).select(F.col(link_col).alias("_link")).distinct()
+    pages = detail_pages.join(links, detail_pages["url"] == links["_link"], "left_semi")
+    facts = detail_facts(pages)
+    joined = cards.join(facts, cards[link_col] == facts["url"], "left")
+    return joined.withColumn("status", page_status(F.col(link_col)))
 
 
 def rejected_listings(attached: DataFrame, link_col: str = "ad_url") -> DataFrame:
