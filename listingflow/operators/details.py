@@ -172,10 +172,13 @@ def flatten_listing(detail_pages: DataFrame) -> DataFrame:
 
 
 def strip_html(detail_pages: DataFrame) -> DataFrame:
-    """(url, description): the listing description as plain text, for pages with valid JSON."""
-    return _parsed_pages(detail_pages).where("_ok").select(
-        "url", H.spaced_text_of(listing_columns()["description"]).alias("description")
-    )
+    """(url, description): the listing description of every page as plain text.
+
+    Null when the page has no valid embedded JSON or the description is missing or empty.
+    """
+    parsed = _parsed_pages(detail_pages)
+    description = F.when(F.col("_ok"), listing_columns()["description"])
+    return parsed.select("url", H.spaced_text_of(description).alias("description"))
 
 
 def _section_content(clean: Column, section: str) -> Column:

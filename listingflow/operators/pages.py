@@ -22,6 +22,46 @@ PAGINATION_ITEM = H.element("li", H.open_tag_with_class("li", "pagination-item")
 BUTTON = H.element("button")
 # kW and hp as printed on a card, e.g. "85 kW (116 hp)"; \d and \s follow Unicode rules.
 POWER = r"(?U)(\d+)\s*kW\s*\((\d+)\s*hp\)"
+# Reference SQL (DuckDB): simpler patterns over the same pages (double-quoted attributes).
+_CLEAN_PAGES_SQL = (
+    "SELECT page_id, search_url, search_ord, page, html, "
+    "regexp_replace(html, '(?s)<!--.*?-->', '', 'g') AS h FROM list_pages"
+)
+EXPLODE_CARDS_SQL = """
+WITH p AS (%s),
+tags AS (SELECT page_id, regexp_extract_all(h, '<article\\b[^>]*>') AS t FROM p WHERE html IS NOT NULL),
+c AS (SELECT page_id, unnest(t) AS tag, unnest(generate_series(0, len(t) - 1)) AS pos FROM tags)
+SELECT page_id, pos::INTEGER AS pos,
+  CASE WHEN regexp_matches(tag, '\\sdata-guid\\s*=') THEN regexp_extract(tag, 'data-guid\\s*=\\s*"([^"]*)"', 1) END AS guid
+FROM c
+""" % _CLEAN_PAGES_SQL
+RESULT_COUNTS_SQL = """
+WITH p AS (%s),
+t AS (SELECT page_id,
+  regexp_replace(regexp_extract(h, '(?s)<h1[^>]*data-testid="list-header-title"[^>]*>(.*?)</h1>', 1), '<[^>]*>', '', 'g') AS txt
+  FROM p)
+SELECT page_id, coalesce(TRY_CAST(replace(split_part(txt, ' ', 1), ',', '') AS INTEGER), -1) AS n FROM t
+""" % _CLEAN_PAGES_SQL
+TRUNCATE_PAGES_SQL = """
+WITH p AS (%s),
+b AS (SELECT search_url, search_ord, page, html IS NULL OR NOT regexp_matches(h, '<article\\b') AS bad FROM p),
+f AS (SELECT search_url, min(page) FILTER (WHERE bad) AS first_bad FROM b GROUP BY search_url)
+SELECT b.search_url, min(b.search_ord) AS search_ord, b.page
+FROM b JOIN f USING (search_url) WHERE f.first_bad IS NULL OR b.page < f.first_bad
+GROUP BY b.search_url, b.page
+""" % _CLEAN_PAGES_SQL
+EXPAND_PAGES_SQL = """
+WITH p AS (%s),
+first AS (
+  SELECT search_url,
+    max(coalesce(list_max(list_transform(regexp_extract_all(h,
+      '<li[^>]*class="[^"]*pagination-item[^"]*"[^>]*>\\s*<button[^>]*>([0-9]+)</button>', 1), lambda x: TRY_CAST(x AS INTEGER))), 1)) AS last_page
+  FROM p WHERE page = 1 AND html IS NOT NULL GROUP BY search_url
+),
+s AS (SELECT DISTINCT search_url FROM list_pages),
+n AS (SELECT s.search_url, coalesce(first.last_page, 20) AS last FROM s LEFT JOIN first USING (search_url))
+SELECT search_url, g::INTEGER AS page, search_url || '&page=' || g AS url FROM n, generate_series(1, last) AS t(g)
+""" % _CLEAN_PAGES_SQL
 SUMMARY_FIELDS = ("ad_title", "make_orig", "model_orig", "price", "mileage", "kw", "hp", "ad_url")
 
 

@@ -36,10 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     Page tables hold few, heavy rows: a small file can be a single split whose regex work would
     then run in one task. Large inputs already have enough splits and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) leave partitioning to the planner.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def scan_table(
