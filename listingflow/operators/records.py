@@ -1,8 +1,8 @@
 """From new cards and their detail pages to clean 60-column listing records.
 
 Order of work keeps the expensive parts small: cards are checked against the stored ids first,
-only detail pages of the remaining cards are joined, and HTML is reduced to fields right after
-that join, before any further shuffle.
+detail pages are semi-joined to the remaining cards' links and parsed where they are, and only the
+extracted fields travel to the join with the cards.
 """
 
 from __future__ import annotations
