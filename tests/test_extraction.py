@@ -118,7 +118,7 @@ def test_last_json_script_is_parsed_and_flattened(spark):
     assert (row.record_id, row.make_orig, row.model_orig, row.model_orig_details) == ("ad-1", "Alpha", "GT 1600", "GT 1600")
     assert (row.price, row.mileage, row.ad_img, row.seller_phone) == ("42000", "0", None, None)
     assert (row.seller_isDealer, row.vehicle_hadAccident) == ("False", "False")
-    desc = D.strip_html(pages).collect()[0].description
+    desc = {r.url: r.description for r in D.strip_html(pages).collect()}["u"]
     assert " ".join(desc.split()) == "One owner & more"
 
 
