@@ -23,7 +23,7 @@ from listingflow.llm.textbytes import (
     SLICE_BYTES, lower_ascii, mix, separator_table, shingle_hashes, slices, span_hashes, text_buffer, word_spans,
 )
 
-WORDS = 4  # 64-bit words in a fingerprint
+WORDS = 2  # 64-bit words in a fingerprint
 BITS = 64 * WORDS
 HEX_DIGITS = BITS // 4
 
@@ -35,23 +35,21 @@ _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 -
 def fingerprints(column: pa.Array) -> np.ndarray:
     """One row of BITS / 8 bytes for each text; a text without words gets zeros.
 
-    Terms are pairs of neighbouring words, which tell texts of one language apart, and single words
-    at a quarter of their weight; a term that repeats counts by the logarithm of its count.
+    Terms are pairs of neighbouring words, which tell texts of one language apart; a text of one word
+    has that word. A term that repeats counts by the logarithm of its count.
     """
     data, offsets = text_buffer(column)
     data, n = lower_ascii(data), len(offsets) - 1
     starts, ends, texts = word_spans(data, offsets, _SEPARATORS)
-    words = span_hashes(data, starts, ends)
+    terms, of = shingle_hashes(span_hashes(data, starts, ends), texts, 2)
+    _, first, counts = np.unique(terms + mix(of.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+    terms, base, weights = terms[first], of[first] * 256, 1 + np.log2(counts)
     votes = np.zeros((n, BITS))
-    for size, weight in ((2, 1.0), (1, 0.25)):
-        terms, of = shingle_hashes(words, texts, size)
-        keys, counts = np.unique(mix(terms ^ mix(of.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True)[1:]
-        weights = weight * (1 + np.log2(counts))[keys] / counts[keys]
-        for word in range(WORDS):
-            bits = mix(terms + np.uint64(word + 1)).astype(">u8").view(np.uint8).reshape(-1, 8)
-            for k in range(8):
-                sums = np.bincount(of * 256 + bits[:, k], weights, n * 256).reshape(n, 256)
-                votes[:, (8 * word + k) * 8: (8 * word + k + 1) * 8] += sums @ _SIGNS
+    for word in range(WORDS):
+        bits = (mix(terms + np.uint64(word)) if word else terms).astype(">u8").view(np.uint8).reshape(-1, 8)
+        for k in range(8):
+            sums = np.bincount(base + bits[:, k], weights, n * 256).reshape(n, 256)
+            votes[:, (8 * word + k) * 8: (8 * word + k + 1) * 8] = sums @ _SIGNS
     return np.packbits(votes > 1e-9, axis=1)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.llm import byte_bpe, fingerprints, packing, secrets
+from listingflow.llm import byte_bpe, exact_copies, fingerprints, near_copies, packing, secrets
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +34,15 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 2,048 tokens."""
     return packing.pack_documents(_documents(spark, tables_dir))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and whether it is the one that stays."""
+    return exact_copies.exact_copies(_documents(spark, tables_dir)).selectExpr(
+        "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
+    )
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one that stays."""
+    return near_copies.near_copies(_documents(spark, tables_dir))
