@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.llm.textbytes import mix
+from listingflow.session import saved
 
 SLOTS = 4
 MAX_LOAD = 0.9
@@ -195,7 +196,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies; every column stays. Of wholly tied rows, any one stays."""
-    index = update_index(docs).checkpoint()
+    index = update_index(docs).transform(saved)
     name = "digest"
     while name in docs.columns:
         name += "_"

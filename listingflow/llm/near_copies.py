@@ -20,6 +20,7 @@ from listingflow.llm.components import connected_components
 from listingflow.llm.textbytes import (
     lower_ascii, mix, separator_table, shingle_hashes, slices, span_hashes, text_buffer, word_spans,
 )
+from listingflow.session import saved
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
@@ -145,27 +146,27 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     marked = docs.select("doc_id", "text").mapInArrow(
         _signatures, "doc_id bigint, n_shingles bigint, node bigint, signature binary"
-    ).checkpoint()
+    ).transform(saved)
     nodes = marked.where("n_shingles > 0").groupBy("node", "signature").agg(F.min("doc_id").alias("first_id"))
-    pairs = candidate_pairs(nodes).checkpoint()
+    pairs = candidate_pairs(nodes).transform(saved)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = nodes.join(wanted, "node", "left_semi").select(F.col("first_id").alias("doc_id"))
     sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
         _sets, "node bigint, shingles array<bigint>"
-    ).checkpoint()
+    ).transform(saved)
 
     both = pairs.union(pairs.select("b", "a", "share"))
     best = both.groupBy("a").agg(F.max(F.struct("share", "b"))["b"].alias("b"))
-    links = _confirmed(best, sets).checkpoint()
-    roots = connected_components(links).checkpoint()
+    links = _confirmed(best, sets).transform(saved)
+    roots = connected_components(links).transform(saved)
     of = {x: roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"}
     open_pairs = pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
         "coalesce(root_a, a) <> coalesce(root_b, b)"
     )
-    more = _confirmed(open_pairs, sets).checkpoint()
+    more = _confirmed(open_pairs, sets).transform(saved)
     if not more.isEmpty():
-        roots = connected_components(links.union(more)).checkpoint()
+        roots = connected_components(links.union(more)).transform(saved)
 
     rooted = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from listingflow.llm.byte_bpe import ByteBpe
 from listingflow.llm.textbytes import slices
+from listingflow.session import saved
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
@@ -104,7 +105,7 @@ def pack_documents(
     gaps from 0. A null or empty text is packed as its end token alone. Repeated rows are packed as
     often as they occur; an empty table gives no rows. Only doc_id and text are read.
     """
-    pieces = document_pieces(docs, vocabulary, end_id, capacity).checkpoint()
+    pieces = document_pieces(docs, vocabulary, end_id, capacity).transform(saved)
     groups = max(1, round(pieces.count() / group_pieces))
     grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
 

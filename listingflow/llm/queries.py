@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.llm import byte_bpe, exact_copies, fingerprints, near_copies, packing, secrets
+from listingflow.llm import byte_bpe, exact_copies, fingerprints, near_copies, packing, quality, secrets, toxicity
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +46,29 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document, and whether it is the one that stays."""
     return near_copies.near_copies(_documents(spark, tables_dir))
+
+
+HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 5 = 0, true)"
+
+
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of four fifths of the documents; the last fifth is held out to measure by."""
+    return spark.read.parquet(f"{tables_dir}/labels.parquet").where(f"NOT {HELD_OUT}")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, with insults learned from the training labels."""
+    docs = _documents(spark, tables_dir)
+    grammar = toxicity.Grammar([*toxicity.INSULTS, *toxicity.learn_insults(docs, training_labels(spark, tables_dir))])
+    return toxicity.score_toxicity(docs, grammar).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "cast(score >= 0.5 AS int) AS predicted"
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, by a discriminant fitted on the training labels."""
+    docs = _documents(spark, tables_dir)
+    model = quality.fit_quality(docs, training_labels(spark, tables_dir))
+    return quality.score_quality(docs, model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "cast(score >= 0.3 AS int) AS predicted"
+    )
