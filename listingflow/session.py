@@ -4,38 +4,27 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings every session running the job should carry. The job's timestamps are UTC.
-SESSION_CONF: dict[str, str] = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.ui.enabled": "false",
-}
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings of ``SESSION_CONF`` that can change on a live session."""
-    for key, value in SESSION_CONF.items():
-        if key != "spark.ui.enabled":
-            spark.conf.set(key, value)
-    return spark
-
+from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``); it must be set."""
+    """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
+
+    Where that is unset, a folder in the warehouse, which all executors share as well, is set.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder for its runs")
+        root = spark.conf.get("spark.checkpoint.dir", None) or "%s/_checkpoints" % spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and read back from the shared checkpoint folder from then on."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run under the shared checkpoint folder."""
     return "%s/runs/%s-%s" % (checkpoint_root(spark), name, uuid.uuid4().hex[:12])
