@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.llm import byte_bpe, exact_copies, fingerprints, near_copies, packing, quality, secrets, toxicity
+from listingflow.llm import byte_bpe, exact_copies, fingerprints, near_copies, packing, quality, repeated_passages, secrets, toxicity
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +72,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "cast(score >= 0.3 AS int) AS predicted"
     )
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand elsewhere too."""
+    left = repeated_passages.drop_repeated_passages(_documents(spark, tables_dir))
+    removed = "aggregate(removed, 0L, (n, x) -> n + x.end - x.start)"
+    return left.selectExpr(
+        "doc_id", f"length(kept) + {removed} AS n_bytes", f"{removed} AS n_removed",
+        "cast(size(removed) AS bigint) AS n_spans", "sha2(kept, 256) AS kept_sha256",
+    )
