@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.llm.textbytes import slices, span_hashes, text_buffer
@@ -66,9 +66,9 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for part in slices(batch):
             rows = []
-            for row, text, open_rows in zip(*[part.column(c).to_pylist() for c in ("row", "text", "open")]):
+            for row, text, found in zip(*[part.column(c).to_pylist() for c in ("row", "text", "found")]):
                 raw = text.encode()
-                rows += [(row, x["first"], x["anchor"], raw[x["first"]: x["last"] + LENGTH]) for x in open_rows]
+                rows += [(row, x["first"], x["anchor"], raw[x["first"]: x["last"] + LENGTH]) for x in found if x["anchor"] is not None]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             columns = list(zip(*rows)) or [()] * 4
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "first", "anchor", "bytes"])
@@ -76,18 +76,27 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _repeated(rows: pa.Table) -> pa.RecordBatch:
     """Runs of window starts whose windows occur at least twice among the given surroundings."""
-    column = rows.column("bytes").combine_chunks().cast(pa.large_binary())
-    sizes = np.diff(np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, 8 * column.offset))
-    data = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-    ends = np.cumsum(sizes)
-    windows = sizes - LENGTH + 1
-    of = np.repeat(np.arange(len(sizes)), windows)
-    step = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
-    start = (ends - sizes)[of] + step
-    _, which, counts = np.unique(span_hashes(data, start, start + LENGTH), return_inverse=True, return_counts=True)
-    hit = np.flatnonzero(counts[which] > 1)
-    joined = np.r_[False, (np.diff(hit) == 1) & (of[hit[1:]] == of[hit[:-1]])][: len(hit)]
-    opens, closes = hit[~joined], hit[np.r_[~joined[1:], True][: len(hit)]]
+    texts = rows.column("bytes").to_pylist()
+    windows = np.array([len(x) - LENGTH + 1 for x in texts])
+    last = np.cumsum(windows)
+    passes, hits = int(last[-1] // RESOLVED_BYTES) + 1, []
+    for turn in range(passes):  # a share of all window hashes at a time, so that an anchor may have any number of places
+        hashes, places = [], []
+        for a in range(0, len(texts), 10_000):
+            n = windows[a: a + 10_000]
+            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            start = step + np.repeat(np.cumsum(n + LENGTH - 1) - n - LENGTH + 1, n)
+            marks = span_hashes(np.frombuffer(b"".join(texts[a: a + 10_000]), np.uint8), start, start + LENGTH)
+            chosen = np.flatnonzero(marks % np.uint64(passes) == turn)
+            hashes.append(marks[chosen])
+            places.append(chosen + (last[a] - windows[a]))
+        _, which, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        hits.append(np.concatenate(places)[counts[which] > 1])
+    hit = np.sort(np.concatenate(hits))
+    of = np.searchsorted(last, hit, "right")
+    step = hit - (last - windows)[of]
+    joined = np.r_[False, (np.diff(hit) == 1) & (np.diff(of) == 0)][: len(hit)]
+    opens, closes = np.flatnonzero(~joined), np.flatnonzero(np.r_[~joined[1:], True][: len(hit)])
     row, first = rows.column("row").to_numpy(), rows.column("first").to_numpy()
     return pa.record_batch({
         "row": row[of[opens]], "first": first[of[opens]] + step[opens], "last": first[of[closes]] + step[closes],
@@ -151,21 +160,25 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     ).repartition(parts, "row")
     found = dealt.mapInArrow(
         _anchor_rows, "row bigint, first bigint, last bigint, anchor bigint, around bigint"
-    ).repartition(parts, "anchor")
-    # All columns are used on both sides of the join, so that the rows are shuffled once.
-    places = found.groupBy("anchor").agg(
-        F.min("around").alias("a"), F.max("around").alias("b"), F.min("row").alias("c"), F.max("row").alias("d"),
-        F.min("first").alias("e"), F.max("first").alias("f"), F.max("last").alias("g"),
-    ).where("(c <> d OR e <> f) AND g >= 0").select("anchor", (F.col("a") == F.col("b")).alias("alike"))
-    shared = found.join(places, "anchor")
-    whole = shared.where("alike").select("row", "first", "last")
-
-    unclear = shared.where("NOT alike").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("open"))
-    edges = dealt.join(unclear, "row").select("row", "text", "open").mapInArrow(
+    )
+    same, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
+    shared = found.withColumns({
+        "places": F.count("*").over(same), "alike": F.min("around").over(same) == F.max("around").over(same),
+    }).where("places > 1").withColumns({
+        "copies": F.count("*").over(equal), "one": F.min(F.struct("row", "first")).over(equal) == F.struct("row", "first"),
+    })
+    # Equal surroundings repeat as a whole; one of each kind is compared with the other kinds.
+    place = F.struct("first", "last", (F.col("copies") > 1).alias("whole"), F.when(~F.col("alike") & F.col("one"), F.col("anchor")).alias("anchor"))
+    # One list a document. Both joins below read it, and all columns of the documents, so that Spark moves each once.
+    listed = shared.groupBy("row").agg(F.collect_list(place).alias("found"))
+
+    edges = dealt.join(listed, "row").mapInArrow(
         _surroundings, "row bigint, first bigint, anchor bigint, bytes binary"
     ).repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_resolved, "row bigint, first bigint, last bigint")
-
-    runs = whole.union(edges).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return dealt.join(runs, "row", "left").select("doc_id", "text", "runs").mapInArrow(
+    close = edges.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("close"))
+    whole = F.transform(F.filter("found", lambda x: x["whole"]), lambda x: F.struct(x["first"].alias("first"), x["last"].alias("last")))
+    nothing = F.array().cast("array<struct<first: bigint, last: bigint>>")
+    both = F.concat(F.coalesce(whole, nothing), F.coalesce("close", nothing)).alias("runs")
+    return dealt.join(listed, "row", "left").join(close, "row", "left").select("doc_id", "text", both).mapInArrow(
         _without, "doc_id bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
     )
