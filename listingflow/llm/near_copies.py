@@ -28,7 +28,7 @@ TREES = 16
 DEPTH = 4  # hashes that neighbours share at least
 HASHES = TREES * DEPTH
 #: Neighbours looked at on either side, and how many of the most alike are kept for each document and tree.
-REACH, KEPT = 24, 3
+REACH, KEPT = 24, 2
 
 _SEPARATORS = separator_table()
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -66,6 +66,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "n_shingles": np.diff(at), "node": _nodes(terms, at),
                 "signature": pa.array([x.tobytes() for x in marks], pa.binary()),
+                "low": pa.array([x.tobytes() for x in marks.astype(np.uint8)], pa.binary()),
             })
 
 
@@ -80,12 +81,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-        rows = [batch.column("tree").to_numpy(), keys, batch.column("node").to_numpy()]
+        rows = [batch.column("tree").to_numpy(), keys, batch.column("node").to_numpy(), batch.column("n_shingles").to_numpy()]
         seen = 0
         if held is not None:
             seen, rows = len(held[0]), [np.concatenate(x) for x in zip(held, rows)]
         held = [x[-REACH:] for x in rows]
-        tree, keys, node = rows
+        tree, keys, node, size = rows
         heads, tails, n = np.ascontiguousarray(keys[:, :8]).view(np.uint64)[:, 0], keys[:, 8:], len(node)
         alike = np.zeros((n, 2 * REACH), np.float32)
         for k in range(1, min(REACH, n - 1) + 1):
@@ -93,7 +94,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(i):
                 break
             share = (tails[i] == tails[i + k]).mean(axis=1)
-            share[share < least] = 0
+            smaller, larger = np.minimum(size[i], size[i + k]), np.maximum(size[i], size[i + k])
+            share[(share < least) | (100 * smaller < MIN_PERCENT * larger)] = 0
             alike[i, k - 1] = alike[i + k, REACH + k - 1] = share
         busy = np.flatnonzero(alike.any(axis=1))
         best = np.argpartition(-alike[busy], KEPT, axis=1)[:, :KEPT]
@@ -107,11 +109,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b, share) of nodes that stand close together in some tree; share estimates their overlap."""
-    trees = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    low = F.expr(f"unhex(array_join(transform(sequence(0, {HASHES - 1}), i -> substring(hex(signature), 4 * i + 1, 2)), ''))")
-    keys = trees.select(
-        "tree", "node", F.expr(f"substring(signature, {2 * DEPTH} * tree + 1, {2 * DEPTH})").alias("head"), low.alias("low")
-    ).selectExpr("tree", "node", f"concat(head, substring(low, {DEPTH} * tree + 1), substring(low, 1, {DEPTH} * tree)) AS key")
+    trees = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    own = f"substring(signature, {2 * DEPTH} * tree + 1, {2 * DEPTH})"
+    keys = trees.selectExpr(
+        "tree", "node", "n_shingles", f"concat({own}, substring(low, {DEPTH} * tree + 1), substring(low, 1, {DEPTH} * tree)) AS key"
+    )
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = keys.repartitionByRange(parts, "tree", "key", "node").sortWithinPartitions("tree", "key", "node")
     pairs = ordered.mapInArrow(_neighbours, "a bigint, b bigint, share double")
@@ -130,7 +132,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets overlap enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.select("a", "b").join(left, "a").join(right, "b")
+    listed = pairs.groupBy("a").agg(F.collect_list("b").alias("bs"))  # each set of the left side moves once
+    both = listed.join(left, "a").select("a", "x", F.explode("bs").alias("b")).join(right, "b")
     return both.withColumn("shared", F.size(F.array_intersect("x", "y"))).where(
         f"100 * shared >= {MIN_PERCENT} * (size(x) + size(y) - shared)"
     ).select("a", "b")
@@ -145,9 +148,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     nothing. Rows with one doc_id but different texts are linked by their own texts.
     """
     marked = docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id bigint, n_shingles bigint, node bigint, signature binary"
+        _signatures, "doc_id bigint, n_shingles bigint, node bigint, signature binary, low binary"
     ).transform(saved)
-    nodes = marked.where("n_shingles > 0").groupBy("node", "signature").agg(F.min("doc_id").alias("first_id"))
+    nodes = marked.where("n_shingles > 0").groupBy("node", "n_shingles", "signature", "low").agg(F.min("doc_id").alias("first_id"))
     pairs = candidate_pairs(nodes).transform(saved)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
