@@ -23,12 +23,11 @@ BLOCK_BYTES = 4 << 20
 
 
 def write_token_files(
-    docs: DataFrame, path: str, shards: int, vocabulary: str | None = None, end_id: int = END_ID, id_bytes: int = ID_BYTES
+    docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = END_ID, id_bytes: int = ID_BYTES
 ) -> None:
-    """Write documents as one flat file for each shard, in folders shard=0, shard=1, ...
+    """Write documents as flat files, one for each partition, in the order of the rows.
 
-    A document's shard is a hash of its doc_id; within a shard, documents stand by rising doc_id. The
-    end id's string in a text is ordinary text. A null or empty text has its end id alone.
+    The end id's string in a text is ordinary text. A null or empty text has its end id alone.
     """
     bpe = docs.sparkSession.sparkContext.broadcast(ByteBpe(vocabulary, special_in_text=False))
 
@@ -36,20 +35,12 @@ def write_token_files(
         for batch in batches:
             for part in slices(batch):
                 ids = [x.astype(f"<u{id_bytes}").tobytes() for x in bpe.value.encode(part.column("text"))]
-                yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    encoded = docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
-    (
-        encoded.withColumn("shard", shard_of("doc_id", shards)).repartition(shards, "shard")
-        .sortWithinPartitions("shard", "doc_id").select(F.col("ids").cast("string"), "shard")
-        .write.partitionBy("shard").option("compression", "none").option("encoding", "ISO-8859-1")
-        .option("lineSep", end_id.to_bytes(id_bytes, "little").decode("latin-1")).text(path)
-    )
-
+                yield pa.record_batch([pa.array(ids, pa.binary())], ["ids"])
 
-def shard_of(doc_id: str, shards: int):
-    """The shard that write_token_files puts a document into."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(shards)).cast("int")
+    # Spark's text writer puts bytes as they are, with the end id in place of the line end.
+    docs.select("text").mapInArrow(encode, "ids binary").select(F.col("ids").cast("string")).write.option(
+        "lineSep", end_id.to_bytes(id_bytes, "little").decode("latin-1")
+    ).option("encoding", "ISO-8859-1").option("compression", "none").text(path)
 
 
 def _read(path: str, start: int, size: int) -> bytes:
@@ -66,12 +57,11 @@ def count_tokens(
     """path, position (from 0), start and n_tokens of every document in the flat files below a folder.
 
     The end id isn't counted. Ids after a file's last end id are a document of their own; an empty file
-    has none. Partition folders such as shard=3 add their column. Files are listed by Spark and read,
+    has none. Files are listed by Spark and read,
     block by block, through the file system that their address names.
     """
     block = block_bytes // id_bytes * id_bytes
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path).drop("modificationTime", "content")
-    folders = [c for c in files.columns if c not in ("path", "length")]
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
     blocks = files.where("length > 0").withColumn("at", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,5 +86,4 @@ def count_tokens(
     documents = stitched.where("size(ends) > 0").select(
         "path", "earlier", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))).alias("k", "span")
     ).select("path", (F.col("earlier") + F.col("k")).alias("position"), "span.start", "span.end")
-    counted = documents.select("path", "position", "start", (F.col("end") - F.col("start")).alias("n_tokens"))
-    return counted.join(files.select("path", *folders), "path") if folders else counted
+    return documents.select("path", "position", "start", (F.col("end") - F.col("start")).alias("n_tokens"))
