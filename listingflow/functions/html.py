@@ -22,11 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rest of a start tag after its name: unquoted characters or whole quoted values.
-_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-_ATTRS_LAZY = r"""(?:[^>"']|"[^"]*"|'[^']*')*?"""
+# Rest of a start tag after its name: unquoted characters or whole quoted values. The runs are
+# possessive: Java matches them in a loop, so a long text can't use up the stack.
+_ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 # Any markup that is not text: comment, tag, doctype or processing instruction.
-_MARKUP_NOFLAG = r"""(?s:<!--.*?-->)|</?[A-Za-z](?:[^>"']|"[^"]*"|'[^']*')*>|<![^>]*>|<\?[^>]*>"""
+_MARKUP_NOFLAG = r"""(?s:<!--.*?-->)|</?[A-Za-z](?:[^>"']++|"[^"]*+"|'[^']*+')*+>|<![^>]*>|<\?[^>]*>"""
 _MARKUP = "(?s)" + _MARKUP_NOFLAG
 # Whitespace as Python's str.strip() sees it, including no-break spaces.
 _WS = r"[\s\x1c-\x1f]"
@@ -41,6 +41,11 @@ def open_tag(tag: str) -> str:
     return "<" + _name(tag) + _ATTRS + ">"
 
 
+def _up_to(attribute: str) -> str:
+    """Pattern of a start tag's text up to an attribute and with it; the attribute begins with a space."""
+    return r"""(?:[^>"'\s]++|"[^"]*+"|'[^']*+'|(?!%s)\s)*+%s""" % (attribute, attribute)
+
+
 def _attr_equals(attr: str, value: str) -> str:
     v = value.replace(".", r"\.")
     return (r"\s(?i:%s)\s*=\s*(?:\"%s\"|'%s'|%s(?=[\s/>]))" % (attr, v, v, v))
@@ -55,12 +60,12 @@ def _class_token(token: str) -> str:
 
 def open_tag_with_attr(tag: str, attr: str, value: str) -> str:
     """Pattern of a start tag whose attribute ``attr`` equals ``value`` exactly."""
-    return "<" + _name(tag) + "(?=" + _ATTRS_LAZY + _attr_equals(attr, value) + ")" + _ATTRS + ">"
+    return "<" + _name(tag) + "(?=" + _up_to(_attr_equals(attr, value)) + ")" + _ATTRS + ">"
 
 
 def open_tag_with_class(tag: str, token: str) -> str:
     """Pattern of a start tag whose class attribute holds ``token``."""
-    return "<" + _name(tag) + "(?=" + _ATTRS_LAZY + _class_token(token) + ")" + _ATTRS + ">"
+    return "<" + _name(tag) + "(?=" + _up_to(_class_token(token)) + ")" + _ATTRS + ">"
 
 
 def element(tag: str, start: str | None = None) -> str:
@@ -149,7 +154,7 @@ def attr_value(start_tag: Column, attr: str) -> Column:
     raw = F.get(
         F.regexp_extract_all(
             start_tag,
-            F.lit(r"(?s)^<[^\s/>]+" + _ATTRS_LAZY + r"\s(?i:%s)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+)" % attr),
+            F.lit(r"(?s)^<[^\s/>]+" + _up_to(r"\s(?i:%s)\s*=" % attr) + r"\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+)"),
             F.lit(1),
         ),
         0,

@@ -238,7 +238,7 @@ def incomplete_searches(list_pages: DataFrame) -> DataFrame:
 
 
 def kept_cards(list_pages: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """Cards of the pages ``truncate_pages`` keeps, one copy of a page fetched twice.
+    """Cards of the pages ``truncate_pages`` keeps; a page fetched twice gives its cards twice.
 
     Columns: page_id, search_url, search_ord, page, pos, guid and the card summary fields.
     Card fields are extracted before the per-search window, so only small rows are shuffled.
@@ -249,15 +249,11 @@ def kept_cards(list_pages: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     )
     fields = with_card_fields(cards, cfg)
     per_search = Window.partitionBy("search_url")
-    per_page = Window.partitionBy("search_url", "page")
-    marked = fields.withColumn("_b", F.min(F.when(F.col("pos").isNull(), F.col("page"))).over(per_search)).withColumn(
-        "_first", F.min("page_id").over(per_page)
-    )
+    marked = fields.withColumn("_b", F.min(F.when(F.col("pos").isNull(), F.col("page"))).over(per_search))
     return marked.where(
         F.col("pos").isNotNull()
         & (F.col("_b").isNull() | (F.col("page") < F.col("_b")))
-        & (F.col("page_id") == F.col("_first"))
-    ).drop("_b", "_first")
+    ).drop("_b")
 
 
 def union_batches(list_pages: DataFrame) -> DataFrame:

@@ -38,13 +38,20 @@ def drop_existing(batch: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def page_status(link: Column) -> Column:
-    """Outcome of pairing a card with its detail page, in the order the checks apply."""
+    """Whether a card has a usable page: bad_card, fetch_failed or ok."""
     return (
         F.when(link.isNull(), F.lit("bad_card"))
         .when(F.col("url").isNull() | ~F.col("_fetched"), F.lit("fetch_failed"))
+        .otherwise(F.lit("ok"))
+    )
+
+
+def reject_reason() -> Column:
+    """Why a card yields no record, first match; null if it yields one."""
+    return (
+        F.when(F.col("status") != "ok", F.col("status"))
         .when(~F.col("_has_json"), F.lit("no_json"))
         .when(~F.col("_ok") | F.col("_null_object"), F.lit("bad_json"))
-        .otherwise(F.lit("ok"))
     )
 
 
@@ -70,8 +77,8 @@ def detail_facts(detail_pages: DataFrame) -> DataFrame:
 
 
 def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "ad_url") -> DataFrame:
-    """Cards left-joined to the facts of their detail page (see ``detail_facts``) plus ``status``:
-    bad_card, fetch_failed, no_json, bad_json or ok.
+    """Cards left-joined to the facts of their detail page (see ``detail_facts``) plus ``status``
+    (bad_card, fetch_failed or ok) and ``reason``, why the card yields no record: also no_json or bad_json.
 
     The page is the ``detail_pages`` row whose url equals the card's link exactly. Pages are first
     semi-joined to the distinct links of the given cards, so pages of adverts already dropped are
@@ -82,13 +89,13 @@ def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "a
     pages = detail_pages.join(links, detail_pages["url"] == links["_link"], "left_semi")
     facts = detail_facts(pages)
     joined = cards.join(facts, cards[link_col] == facts["url"], "left")
-    return joined.withColumn("status", page_status(F.col(link_col)))
+    return joined.withColumn("status", page_status(F.col(link_col))).withColumn("reason", reject_reason())
 
 
 def rejected_listings(attached: DataFrame, link_col: str = "ad_url") -> DataFrame:
     """(page_id, pos, link, reason) of every attached card that yields no record."""
-    return attached.where(F.col("status") != "ok").select(
-        "page_id", "pos", F.col(link_col).alias("link"), F.col("status").alias("reason")
+    return attached.where(F.col("reason").isNotNull()).select(
+        "page_id", "pos", F.col(link_col).alias("link"), "reason"
     )
 
 

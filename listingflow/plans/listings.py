@@ -60,7 +60,7 @@ def records_from_attached(attached: DataFrame, history: DataFrame, cfg: SiteConf
 
     Arrival columns (search_ord, page, pos, page_id) follow the 60 columns.
     """
-    ok = attached.where(F.col("status") == "ok")
+    ok = attached.where(F.col("reason").isNull())
     # The stored-id check runs on the JSON id before the 60 columns are built, so the join sits
     # below the wide projection rather than above it.
     ids = history.select(F.col("record_id").alias("_known_id")).where(F.col("_known_id").isNotNull())
@@ -113,7 +113,7 @@ def new_adverts_today(
     """
     cards = P.card_summaries(list_pages, cfg, keep=("search_ord", "page")).where(F.col("guid").isNotNull())
     attached = R.attach_details(R.skip_seen(cards, history), detail_pages)
-    ok = attached.where(F.col("status") == "ok")
+    ok = attached.where(F.col("reason").isNull())
 
     def json_first(json_col: str, card_col: str, numeric: bool) -> Column:
         j = F.col(json_col)

@@ -9,8 +9,10 @@ import json
 import re
 from html.parser import HTMLParser
 
+import pytest
 from pyspark.sql import functions as F
 
+from listingflow.functions import html as H
 from listingflow.operators import details as D
 from listingflow.operators import pages as P
 from listingflow.operators import records as R
@@ -91,7 +93,10 @@ def test_truncation_stops_at_first_bad_page(spark):
     kept = sorted((r.search_url, r.page) for r in P.truncate_pages(pages).collect())
     assert kept == [("s1", 1), ("s3", 1), ("s3", 2)]
     cards = P.kept_cards(pages).collect()
-    assert sorted((c.search_url, c.page, c.page_id) for c in cards) == [("s1", 1, 1), ("s3", 1, 6), ("s3", 2, 8)]
+    # A page fetched twice counts once above, but all its cards' occurrences stay.
+    assert sorted((c.search_url, c.page, c.page_id) for c in cards) == [
+        ("s1", 1, 1), ("s3", 1, 6), ("s3", 1, 7), ("s3", 2, 8),
+    ]
 
 
 def test_sections_pair_truncate_and_keep_last_label(spark):
@@ -158,7 +163,8 @@ def test_reject_reasons(spark):
     ])
     history = spark.createDataFrame([], "record_id string")
     att = R.attach_details(P.card_summaries(lists), details)
-    reasons = {r.guid: r.status for r in att.collect()}
+    assert {r.guid: r.status for r in att.collect()} == {"a": "fetch_failed", "b": "ok", "c": "ok", "d": "ok"}
+    reasons = {r.guid: r.reason for r in att.collect()}
     assert reasons == {"a": "fetch_failed", "b": "no_json", "c": "bad_json", "d": "bad_json"}
     assert L.build_listings(lists, details, history).records.count() == 0
 
@@ -209,3 +215,10 @@ def test_attribute_values_and_classes_are_quote_aware(spark):
     assert card.guid == "q-1"
     assert card.ad_url == BASE + "/offers/q-1"
     assert re.fullmatch(r"no", card.ad_title)
+
+
+@pytest.mark.parametrize("start", ["price <ask us, ", "a lone \" <b ", "<p class='x "])
+def test_long_texts_without_a_closing_bracket_keep_their_words(spark, start):
+    text = start + "word " * 20_000
+    out = spark.createDataFrame([(text,)], "t string").select(H.spaced_text_of(F.col("t"))).first()[0]
+    assert out.count("word") == 20_000
