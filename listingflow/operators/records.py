@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from listingflow.config import DEFAULT, NUMERIC_JSON_COLUMNS, OUTPUT_COLUMNS, SiteConfig
 from listingflow.functions import html as H
 from listingflow.functions.values import is_usable, is_zero_number, null_placeholders
 from listingflow.operators import details as D
+from listingflow.session import written
 
 CARD_COLUMNS = ("ad_title", "make_orig", "model_orig", "price", "mileage", "kw", "hp", "ad_url")
 STAMP_COLUMNS = ("date_scraped", "source", "mileage_unit", "currency")
@@ -31,10 +32,16 @@ def skip_seen(cards: DataFrame, known: DataFrame) -> DataFrame:
     return cards.join(ids, cards["guid"] == ids["_known_id"], "left_anti")
 
 
-def drop_existing(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """Records whose record_id is null or equals no non-null stored id; repeated rows all stay."""
-    ids = known.select(F.col("record_id").alias("_known_id")).where(F.col("_known_id").isNotNull())
-    return batch.join(ids, batch["record_id"] == ids["_known_id"], "left_anti")
+def drop_existing(batch: DataFrame, known: DataFrame, report: Observation | None = None) -> DataFrame:
+    """Records whose record_id is null or equals no non-null stored id; repeated rows all stay.
+
+    ``report`` receives the number of rows ``removed`` once the result has been computed.
+    """
+    ids = known.select(F.col("record_id").alias("_known_id")).where(F.col("_known_id").isNotNull()).distinct()
+    marked = batch.join(ids, batch["record_id"] == ids["_known_id"], "left")
+    if report is not None:
+        marked = marked.observe(report, F.count("_known_id").alias("removed"))
+    return marked.where(F.col("_known_id").isNull()).drop("_known_id")
 
 
 def page_status(link: Column) -> Column:
@@ -80,11 +87,13 @@ def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "a
     """Cards left-joined to the facts of their detail page (see ``detail_facts``) plus ``status``
     (bad_card, fetch_failed or ok) and ``reason``, why the card yields no record: also no_json or bad_json.
 
-    The page is the ``detail_pages`` row whose url equals the card's link exactly. Pages are first
+    The page is the ``detail_pages`` row whose url equals the card's link exactly. The cards are used
+    twice, so they are computed once and written to the run's folder. Pages are first
     semi-joined to the distinct links of the given cards, so pages of adverts already dropped are
     never parsed; the parsing then runs where the pages are, and only the small extracted facts
     are joined back to the cards.
     """
+    cards = written(cards, "cards")
     links = cards.where(F.col(link_col).isNotNull()).select(F.col(link_col).alias("_link")).distinct()
     pages = detail_pages.join(links, detail_pages["url"] == links["_link"], "left_semi")
     facts = detail_facts(pages)

@@ -2,8 +2,8 @@
 
 The site answers a search with a hit count and at most ``cap`` adverts, so a make/model search
 is split by registration year, then body type, then gearbox until each search fits. Here the
-stock is a table, so the site's counts become one grouping-sets aggregation and the split a few
-small joins over those counts.
+stock is a table, so the site's counts become one aggregation and the split a few
+sums over those counts.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from listingflow.config import (
     BODY_TYPES, COUNTRIES, DEFAULT, FIRST_YEAR, GEARS, KIND, MIN_PRICE, STATES, SiteConfig,
 )
-from listingflow.functions.sizing import broadcast_if_small
 from listingflow.functions.values import slug
 
 from listingflow.operators.taxonomy import MODEL_LIMITS_SQL
+from listingflow.session import written
 
 NODE_KEYS = ("make", "model", "level", "year", "body_type", "gear")
+CELL_KEYS = ("make", "model", "year", "body_type", "gear")
 
 # Reference SQL (DuckDB) for the default settings: cap 400, guard 100,000.
 FILTER_INVENTORY_SQL = """
@@ -78,6 +79,13 @@ SELECT make, model,
   || '&powertype=kw&pricefrom=20000&sort=age&ustate=N%%2CU' AS url
 FROM limits
 """ % MODEL_LIMITS_SQL
+COMPARABLE_PRICES_SQL = """
+WITH a AS (SELECT DISTINCT id, price, lower(make) AS make, lower(model) AS model, reg_year FROM (%s))
+SELECT a.id, a.price, count(*) AS comparables, quantile_disc(b.price, 0.5) AS median_price,
+  a.price / quantile_disc(b.price, 0.5) AS price_ratio
+FROM a JOIN a b ON a.make = b.make AND a.model = b.model AND abs(a.reg_year - b.reg_year) <= 1
+GROUP BY a.id, a.price
+""" % FILTER_INVENTORY_SQL
 # Two-phase top-k: each leaf is first ranked within this many hash buckets of its adverts.
 TOPK_BUCKETS = 32
 
@@ -113,12 +121,10 @@ def filter_inventory(inventory: DataFrame, limits: DataFrame) -> DataFrame:
     """Stock rows a planned search can return: listed pair, year limit, price, country, cars
     only, new or used, undamaged. A null in any tested column fails; repeated rows all stay.
 
-    The limits side comes from the taxonomy and is broadcast after a size check, so the stock is
+    The limits come from the taxonomy, whose file size lets Spark broadcast them, so the stock is
     filtered without a shuffle even when one make holds a large share of it.
     """
-    lim = broadcast_if_small(
-        limits.select(F.col("make").alias("_lm"), F.col("model").alias("_lmo"), F.col("year_to").alias("_yt"))
-    )
+    lim = limits.select(F.col("make").alias("_lm"), F.col("model").alias("_lmo"), F.col("year_to").alias("_yt"))
     stock = inventory.where(
         (F.col("price") >= MIN_PRICE)
         & F.col("country").isin(*COUNTRIES)
@@ -134,25 +140,30 @@ def filter_inventory(inventory: DataFrame, limits: DataFrame) -> DataFrame:
     return stock.join(lim, cond, "left_semi")
 
 
+def stock_cells(filtered: DataFrame) -> DataFrame:
+    """Distinct adverts ``n`` per make, model, year, body type and gear, null facets included.
+
+    This is the only pass over the stock that planning needs: an advert is in one cell (copies are
+    identical), so the counts of every coarser search are sums of these few rows.
+    """
+    return filtered.groupBy(
+        F.lower("make").alias("make"), F.lower("model").alias("model"), F.col("reg_year").alias("year"),
+        F.col("body").alias("body_type"), "gear",
+    ).agg(F.count_distinct("id").alias("n"))
+
+
 def facet_counts(filtered: DataFrame) -> DataFrame:
     """Distinct adverts per (make, model), then per year, body and gear, as the site counts them.
 
     Makes and models are lower-cased. A null facet is not counted at its level or deeper;
-    only non-zero counts appear. Adverts are de-duplicated by id first (copies are identical),
-    then one grouping-sets aggregation with map-side partial counts covers all four levels.
+    only non-zero counts appear.
     """
-    adverts = filtered.select(
-        "id", F.lower("make").alias("make"), F.lower("model").alias("model"),
-        F.col("reg_year").alias("year"), F.col("body").alias("body_type"), "gear",
-    ).dropDuplicates(["id"])
     sets = [
         ["make", "model"], ["make", "model", "year"], ["make", "model", "year", "body_type"],
         ["make", "model", "year", "body_type", "gear"],
     ]
     cols = ["make", "model", "year", "body_type", "gear"]
-    agg = adverts.groupingSets(sets, *cols).agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id(*cols).alias("_gid")
-    )
+    agg = stock_cells(filtered).groupingSets(sets, *cols).agg(F.sum("n").alias("n"), F.grouping_id(*cols).alias("_gid"))
     level = (
         F.when(F.col("_gid") == 7, 0).when(F.col("_gid") == 3, 1).when(F.col("_gid") == 1, 2).otherwise(3)
     )
@@ -181,46 +192,38 @@ def expand_facets(limits: DataFrame) -> DataFrame:
     )
 
 
-def split_searches(limits: DataFrame, counts: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """Leaf searches: the coarsest non-empty searches within ``cap`` hits.
+def split_searches(filtered: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Leaf searches: the coarsest non-empty searches within ``cap`` hits, with their hits ``n``.
+
+    ``filtered`` is the stock that ``filter_inventory`` keeps. A model with more than ``guard`` hits
+    is skipped; up to ``cap`` it is a leaf, more split it by year. Years and body types split the
+    same way by body type and gear; a gear is always a leaf. Adverts whose facet the site doesn't
+    list are lost only where that level splits.
 
-    A node is visited only when its parent split. Level 0: 0 or more than ``guard`` hits skips
-    the model, up to ``cap`` (or -1, a failed count) is a leaf, more splits by year. Levels 1
-    and 2 split by body and gear the same way; level 3 is always a leaf. A missing count is 0,
-    so children are exactly the count rows under a split parent with a listed facet value.
+    The hits of a cell's coarser searches are window sums that share one partitioning by model.
     """
-    by_level = {lv: counts.where(F.col("level") == lv) for lv in range(4)}
-    root = limits.join(
-        by_level[0].select("make", "model", "n"), ["make", "model"], "left"
-    ).select("make", "model", "year_to", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-    root = root.where((F.col("n") != 0) & (F.col("n") <= cfg.guard))
-    null_i, null_s = F.lit(None).cast("int"), F.lit(None).cast("string")
-    leaves = [root.where(F.col("n") <= cfg.cap).select(
-        "make", "model", F.lit(0).alias("level"), null_i.alias("year"), null_s.alias("body_type"),
-        null_s.alias("gear"), "n",
-    )]
-    split0 = root.where(F.col("n") > cfg.cap).select("make", "model", "year_to")
-    c1 = by_level[1].join(split0, ["make", "model"], "inner").where(
-        F.col("year").between(F.lit(FIRST_YEAR), F.col("year_to"))
-    ).drop("year_to").where(F.col("n") != 0)
-    leaves.append(c1.where(F.col("n") <= cfg.cap).select(*NODE_KEYS, "n"))
-    split1 = c1.where(F.col("n") > cfg.cap).select("make", "model", "year")
-    c2 = by_level[2].join(split1, ["make", "model", "year"], "left_semi").where(
-        F.col("body_type").isin(*BODY_TYPES) & (F.col("n") != 0)
-    )
-    leaves.append(c2.where(F.col("n") <= cfg.cap).select(*NODE_KEYS, "n"))
-    split2 = c2.where(F.col("n") > cfg.cap).select("make", "model", "year", "body_type")
-    c3 = by_level[3].join(split2, ["make", "model", "year", "body_type"], "left_semi").where(
-        F.col("gear").isin(*GEARS) & (F.col("n") != 0)
-    )
-    leaves.append(c3.select(*NODE_KEYS, "n"))
-    out = leaves[0]
-    for part in leaves[1:]:
-        out = out.unionByName(part)
-    return out.select(
-        "make", "model", F.col("level").cast("int"), F.col("year").cast("int"), "body_type", "gear",
-        F.col("n").cast("bigint"),
+    cells = stock_cells(filtered)
+    for level in range(3):
+        cells = cells.withColumn("_n%d" % level, F.sum("n").over(Window.partitionBy(*CELL_KEYS[:2 + level])))
+    unlisted = F.lit(None).cast("int")
+    level = (
+        F.when(F.col("_n0") > cfg.guard, unlisted)
+        .when(F.col("_n0") <= cfg.cap, 0)
+        .when(F.col("year") < FIRST_YEAR, unlisted)
+        .when(F.col("_n1") <= cfg.cap, 1)
+        .when(~F.coalesce(F.col("body_type").isin(*BODY_TYPES), F.lit(False)), unlisted)
+        .when(F.col("_n2") <= cfg.cap, 2)
+        .when(F.col("gear").isin(*GEARS), 3)
     )
+    at = F.col("level")
+    return cells.withColumn("level", level).where(at.isNotNull()).select(
+        "make", "model", "level",
+        F.when(at >= 1, F.col("year")).alias("year"),
+        F.when(at >= 2, F.col("body_type")).alias("body_type"),
+        F.when(at == 3, F.col("gear")).alias("gear"),
+        F.when(at == 0, F.col("_n0")).when(at == 1, F.col("_n1")).when(at == 2, F.col("_n2"))
+        .otherwise(F.col("n")).alias("n"),
+    ).distinct()
 
 
 def overflow_report(leaves: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
@@ -250,16 +253,15 @@ def plan_urls(leaves: DataFrame, limits: DataFrame, cfg: SiteConfig = DEFAULT) -
     return leaves.join(lim, ["make", "model"], "left").select(*NODE_KEYS, "n", url.alias("url"))
 
 
-def sample_plan(limits: DataFrame, counts: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """Test mode: the first make (binary order) and its first model by position whose level-0
-    count is within (0, guard]. One row, or none."""
-    first_make = limits.agg(F.min("make").alias("make"))
-    n0 = counts.where(F.col("level") == 0).select("make", "model", "n")
-    pairs = limits.join(first_make, "make", "left_semi").join(n0, ["make", "model"], "left").select(
-        "make", "model", "year_to", "model_ord", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
-    )
+def sample_plan(limits: DataFrame, inventory: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Test mode: the first make (binary order) and its first model by position with at least one
+    and at most ``guard`` hits. One row, or none. Only that make's stock is counted."""
+    first_make = limits.join(limits.agg(F.min("make").alias("make")), "make", "left_semi")
+    hits = filter_inventory(inventory, first_make).groupBy(
+        F.lower("make").alias("make"), F.lower("model").alias("model")
+    ).agg(F.count_distinct("id").alias("n"))
     return (
-        pairs.where((F.col("n") > 0) & (F.col("n") <= cfg.guard))
+        first_make.join(hits.where(F.col("n") <= cfg.guard), ["make", "model"])
         .orderBy("model_ord")
         .limit(1)
         .select("make", "model", "year_to", "n")
@@ -277,7 +279,7 @@ def newest_per_search(leaves: DataFrame, filtered: DataFrame, cfg: SiteConfig =
     adverts = filtered.select(
         "id", F.lower("make").alias("make"), F.lower("model").alias("model"), "reg_year", "body", "gear",
         "listed_at",
-    ).dropDuplicates(["id"])
+    ).distinct()
     null_i, null_s = F.lit(None).cast("int"), F.lit(None).cast("string")
     keys = F.array(
         F.struct(F.lit(0).alias("level"), null_i.alias("year"), null_s.alias("body_type"), null_s.alias("gear")),
@@ -288,7 +290,8 @@ def newest_per_search(leaves: DataFrame, filtered: DataFrame, cfg: SiteConfig =
     nodes = adverts.select("id", "make", "model", "listed_at", F.explode(keys).alias("k")).select(
         "id", "make", "model", "listed_at", "k.level", "k.year", "k.body_type", "k.gear"
     )
-    lv = leaves.select(*[F.col(c).alias("_l_" + c) for c in NODE_KEYS])
+    # Written first, so that its file size tells Spark whether it may be broadcast.
+    lv = written(leaves, "searches").select(*[F.col(c).alias("_l_" + c) for c in NODE_KEYS])
     cond = None
     for c in NODE_KEYS:
         term = nodes[c].eqNullSafe(lv["_l_" + c])
@@ -301,3 +304,32 @@ def newest_per_search(leaves: DataFrame, filtered: DataFrame, cfg: SiteConfig =
     w2 = Window.partitionBy(*NODE_KEYS).orderBy(*order)
     ranked = cand.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= cfg.cap)
     return ranked.select(*NODE_KEYS, "id", F.col("rank").cast("int"))
+
+
+def comparable_prices(filtered: DataFrame) -> DataFrame:
+    """(id, price, comparables, median_price, price_ratio): each advert's price against its market.
+
+    Comparables share the lower-cased make and model and were registered at most a year apart; the
+    advert itself is one. The median is the smallest price that at least half of them don't exceed.
+
+    Adverts are never paired: the number of adverts at each price is added to its own year and both
+    neighbours, and a running sum over those prices finds the median of each model and year.
+    """
+    adverts = filtered.select(
+        "id", F.col("price").cast("bigint").alias("price"), F.lower("make").alias("make"),
+        F.lower("model").alias("model"), F.col("reg_year").alias("year"),
+    ).distinct()
+    market = ["make", "model", "year"]
+    at_price = adverts.groupBy(*market, "price").agg(F.count(F.lit(1)).alias("n"))
+    near = at_price.withColumn("year", F.explode(F.sequence(F.col("year") - 1, F.col("year") + 1)))
+    near = near.groupBy(*market, "price").agg(F.sum("n").alias("n"))
+    running = Window.partitionBy(*market).orderBy("price")
+    medians = (
+        near.withColumn("_upto", F.sum("n").over(running))
+        .withColumn("_all", F.sum("n").over(Window.partitionBy(*market)))
+        .where(F.col("_upto") * 2 >= F.col("_all"))
+        .groupBy(*market).agg(F.min("price").alias("median_price"), F.max("_all").alias("comparables"))
+    )
+    return adverts.join(medians, market).select(
+        "id", "price", "comparables", "median_price", (F.col("price") / F.col("median_price")).alias("price_ratio")
+    )

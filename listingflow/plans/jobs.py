@@ -36,9 +36,7 @@ def _filtered(spark: SparkSession, tables_dir: str, cfg: SiteConfig) -> DataFram
 
 
 def _leaves(spark: SparkSession, tables_dir: str, cfg: SiteConfig) -> DataFrame:
-    limits = _limits(spark, tables_dir, cfg)
-    counts = S.facet_counts(S.filter_inventory(read_table(spark, tables_dir, "inventory"), limits))
-    return S.split_searches(limits, counts, cfg)
+    return S.split_searches(_filtered(spark, tables_dir, cfg), cfg)
 
 
 # Detail pages -------------------------------------------------------------------------------
@@ -131,6 +129,12 @@ def rejected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rejected_listings(_attached_all_cards(spark, tables_dir))
 
 
+def rejected_listings_of_run(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    history = read_table(spark, tables_dir, "stored_listings")
+    pages = _pages(spark, tables_dir, "list_pages"), _pages(spark, tables_dir, "detail_pages")
+    return L.build_listings(*pages, history, cfg).rejects
+
+
 def coalesce_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     attached = _attached_all_cards(spark, tables_dir).where(F.col("status") == "ok")
     merged = R.coalesce_sources(attached)
@@ -266,22 +270,24 @@ def overflow_urls(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAUL
 
 
 def plan_searches(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    limits = _limits(spark, tables_dir, cfg)
-    counts = S.facet_counts(S.filter_inventory(read_table(spark, tables_dir, "inventory"), limits))
-    return S.plan_urls(S.split_searches(limits, counts, cfg), limits, cfg)
+    return S.plan_urls(_leaves(spark, tables_dir, cfg), _limits(spark, tables_dir, cfg), cfg)
 
 
 def sample_plan(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    limits = _limits(spark, tables_dir, cfg)
-    counts = S.facet_counts(S.filter_inventory(read_table(spark, tables_dir, "inventory"), limits))
-    return S.sample_plan(limits, counts, cfg)
+    return S.sample_plan(_limits(spark, tables_dir, cfg), read_table(spark, tables_dir, "inventory"), cfg)
 
 
 def newest_per_search(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    limits = _limits(spark, tables_dir, cfg)
-    filtered = S.filter_inventory(read_table(spark, tables_dir, "inventory"), limits)
-    leaves = S.split_searches(limits, S.facet_counts(filtered), cfg)
-    return S.newest_per_search(leaves, filtered, cfg)
+    filtered = _filtered(spark, tables_dir, cfg)
+    return S.newest_per_search(S.split_searches(filtered, cfg), filtered, cfg)
+
+
+def comparable_prices(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    return S.comparable_prices(_filtered(spark, tables_dir, cfg))
+
+
+def crawl_gaps(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    return Q.crawl_gaps(plan_searches(spark, tables_dir, cfg), _pages(spark, tables_dir, "list_pages"), cfg)
 
 
 # Stock --------------------------------------------------------------------------------------

@@ -1,16 +1,15 @@
 """The day's listing work: new cards to 60-column records, rejects, and loading the history.
 
-``build_listings`` is one lazy plan from raw pages to records. Data crosses the cluster four
-times: list cards by search (page truncation), new cards against stored ids, cards to detail pages
-by url, and records against stored ids by record_id; the load's de-duplication groups on that same
-record_id partitioning.
+``build_listings`` first writes the day's new cards, a small table, to the run's folder: list pages
+are parsed once. The rest is lazy: detail pages of those cards' links are parsed where they are, and
+their facts are joined to the cards and checked against the stored ids.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from listingflow.config import DEFAULT, SiteConfig
@@ -45,8 +44,7 @@ def attached_new_cards(
 ) -> DataFrame:
     """New cards of the day joined to their detail pages (see ``records.attach_details``).
 
-    With ``truncate`` a search's pages stop at its first failed or card-less page, and a page
-    fetched twice counts once.
+    With ``truncate`` a search's pages stop at its first failed or card-less page.
     """
     if truncate:
         cards = P.kept_cards(list_pages, cfg)
@@ -97,10 +95,10 @@ def load_new(records: DataFrame, history: DataFrame, target: str) -> LoadResult:
     """Drop records whose id is stored, clean the rest and append them, repeats included."""
     cleaned = R.normalize_strings(as_listing_strings(records))
     cleaned = cleaned.checkpoint(eager=True)
-    before = cleaned.count()
-    fresh = R.drop_existing(cleaned, history).checkpoint(eager=True)
+    removed = Observation("drop_existing")
+    fresh = R.drop_existing(cleaned, history, removed).checkpoint(eager=True)
     written = append_table(fresh, target)
-    return LoadResult(fresh, written, before - written)
+    return LoadResult(fresh, written, int(removed.get.get("removed", 0)))
 
 
 def new_adverts_today(

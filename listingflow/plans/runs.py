@@ -104,7 +104,7 @@ def daily_run(
     history = spark.read.parquet(target)
 
     limits = T.limits_from_taxonomy(taxonomy, cfg).checkpoint(eager=True)
-    leaves = S.split_searches(limits, S.facet_counts(S.filter_inventory(inventory, limits)), cfg)
+    leaves = S.split_searches(S.filter_inventory(inventory, limits), cfg)
     leaves = leaves.checkpoint(eager=True)
     S.plan_urls(leaves, limits, cfg).write.parquet(out_dir + "/plan")
     S.overflow_report(leaves, cfg).write.parquet(out_dir + "/overflow")

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
@@ -28,3 +29,13 @@ def saved(rows: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run under the shared checkpoint folder."""
     return "%s/runs/%s-%s" % (checkpoint_root(spark), name, uuid.uuid4().hex[:12])
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, computed once and kept as a Parquet table of this run.
+
+    Later joins know the table's size, so Spark broadcasts it only if it is small.
+    """
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)

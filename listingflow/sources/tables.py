@@ -31,18 +31,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame with fewer partitions than the cluster has cores.
+    """Deal the rows of a table out over the cluster where its splits would leave most cores idle.
 
-    Page tables hold few, heavy rows: a small file can be a single split whose regex work would
-    then run in one task. Large inputs already have enough splits and are left as they are.
+    Page tables hold few, heavy rows: a small file can be a single split whose pages would all be
+    parsed by one task. A table with a split for every fourth core or more stays where it is, as
+    moving its pages would cost more than the idle cores.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) leave partitioning to the planner.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 4 <= cores else df
 
 
 def scan_table(
@@ -89,8 +85,3 @@ def known_ids(spark: SparkSession, path: str) -> DataFrame:
     if history is None:
         return spark.createDataFrame([], "record_id string")
     return history.select("record_id").distinct()
-
-
-def known_id_set(history: DataFrame) -> DataFrame:
-    """Distinct non-null record ids of a history DataFrame, the key set anti-joins use."""
-    return history.select("record_id").where(F.col("record_id").isNotNull()).distinct()

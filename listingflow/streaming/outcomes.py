@@ -1,9 +1,9 @@
 """Streaming views that stay current while their input arrives: fetch outcomes and hourly stock.
 
-Both are built-in streaming aggregations whose updated rows each micro-batch are appended, tagged
-with the batch id, to an output folder; the current view is the latest row per key. Appends are
-replayed as identical rows after a restart, so taking the latest row per key stays exact, and the
-state store restored from the checkpoint neither loses nor double-counts rows.
+Fetch outcomes are a streaming aggregation whose updated rows are appended, tagged with the batch id,
+to an output folder; the current view is the latest row per key. Hourly stock appends the distinct
+adverts of each micro-batch and counts them when read. A batch replayed after a restart appends the
+same rows again, which changes neither view.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listingflow.config import DEFAULT, SiteConfig
 
-# How late a stock row may arrive and still count in its hour; state is kept this long.
-STOCK_LATENESS = "365 days"
-
 
 def _append_updates(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -64,28 +61,23 @@ def current_fetch_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_hourly_stock(
-    stock: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = STOCK_LATENESS,
-    available_now: bool = True,
+    stock: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start counting distinct adverts going online per make and hour of a streaming stock.
+    """Start noting which adverts went online per make and hour of a streaming stock.
 
-    Rows within ``lateness`` of the newest listing time seen still count in their own hour;
-    repeated rows are dropped by (id, listed_at) before counting.
+    Each micro-batch appends its distinct (make, window_start, id) rows. No state is kept, so a row
+    counts in its own hour however late it arrives.
     """
-    counted = (
-        stock.withWatermark("listed_at", lateness)
-        .dropDuplicates(["id", "listed_at"])
-        .groupBy("make", F.window("listed_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("adverts"))
-        .select("make", F.col("w.start").alias("window_start"), "adverts")
-    )
-    writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        _append_updates(out_dir)
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hour = F.window("listed_at", "1 hour")["start"].alias("window_start")
+        batch.select("make", hour, "id").distinct().write.mode("append").parquet(out_dir)
+
+    writer = stock.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_hourly_stock(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(make, window_start, adverts) as of the last completed micro-batch."""
-    return _latest(spark, out_dir, ["make", "window_start"], "make string, window_start timestamp, adverts bigint")
+    """(make, window_start, adverts) as of the last completed micro-batch; an advert counts once an hour."""
+    seen = spark.read.schema("make string, window_start timestamp, id string").parquet(out_dir)
+    return seen.groupBy("make", "window_start").agg(F.count_distinct("id").alias("adverts"))

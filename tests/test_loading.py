@@ -127,3 +127,17 @@ def test_load_and_rerun_after_stop_appends_each_id_once(spark, tables, scratch):
     assert got == want
     again = runs.load_day(spark, lists, details, target)
     assert again.appended.where("record_id IS NOT NULL").count() == 0
+
+
+def test_load_new_keeps_repeats_and_counts_removed_rows(spark, scratch):
+    target = os.path.join(scratch, "history")
+    history = spark.createDataFrame([("a",), ("a",), (None,)], "record_id string")
+    batch = _records(spark, [
+        ("a", "u1", "1", 0, 1, 0, 1), ("b", "u2", "nan", 0, 1, 1, 1), ("b", "u2", "nan", 0, 1, 1, 1),
+        (None, "u3", "3", 0, 1, 2, 1),
+    ])
+    loaded = L.load_new(batch, history, target)
+    assert (loaded.rows_written, loaded.removed) == (3, 1)
+    rows = sorted(((r.record_id or "", r.price) for r in spark.read.parquet(target).collect()), key=repr)
+    assert rows == [("", "3"), ("b", None), ("b", None)]
+    assert L.load_new(batch.limit(0), history, target).removed == 0
