@@ -18,12 +18,13 @@ def is_zero_number(v: Column) -> Column:
     return F.coalesce((v).try_cast("double") == 0, F.lit(False))
 
 
-def usable_or_null(v: Column, numeric: bool = False) -> Column:
-    """The value when usable, else null. Numeric JSON fields also drop zero."""
-    ok = is_usable(v)
-    if numeric:
-        ok = ok & ~is_zero_number(v)
-    return F.when(ok, v)
+def spread_nulls(key: Column, *by: str) -> Column:
+    """A join key whose nulls are dealt over tasks by the columns ``by`` instead of meeting in one.
+
+    Each null becomes a text that starts with a NUL character, which no id or link holds, so it still
+    matches nothing.
+    """
+    return F.coalesce(key, F.concat(F.lit("\0"), F.xxhash64(*by).cast("string")))
 
 
 def null_placeholders(v: Column) -> Column:

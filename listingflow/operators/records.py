@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from listingflow.config import DEFAULT, NUMERIC_JSON_COLUMNS, OUTPUT_COLUMNS, SiteConfig
 from listingflow.functions import html as H
-from listingflow.functions.values import is_usable, is_zero_number, null_placeholders
+from listingflow.functions.values import is_usable, is_zero_number, null_placeholders, spread_nulls
 from listingflow.operators import details as D
 from listingflow.session import written
 
@@ -29,7 +29,7 @@ def skip_seen(cards: DataFrame, known: DataFrame) -> DataFrame:
     hide a card. The join runs before any detail page is touched.
     """
     ids = known.select(F.col("record_id").alias("_known_id")).where(F.col("_known_id").isNotNull())
-    return cards.join(ids, cards["guid"] == ids["_known_id"], "left_anti")
+    return cards.join(ids, spread_nulls(cards["guid"], "page_id", "pos") == ids["_known_id"], "left_anti")
 
 
 def drop_existing(batch: DataFrame, known: DataFrame, report: Observation | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_existing(batch: DataFrame, known: DataFrame, report: Observation | None
     ``report`` receives the number of rows ``removed`` once the result has been computed.
     """
     ids = known.select(F.col("record_id").alias("_known_id")).where(F.col("_known_id").isNotNull()).distinct()
-    marked = batch.join(ids, batch["record_id"] == ids["_known_id"], "left")
+    marked = batch.join(ids, spread_nulls(batch["record_id"], *batch.columns) == ids["_known_id"], "left")
     if report is not None:
         marked = marked.observe(report, F.count("_known_id").alias("removed"))
     return marked.where(F.col("_known_id").isNull()).drop("_known_id")
@@ -97,7 +97,7 @@ def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "a
     links = cards.where(F.col(link_col).isNotNull()).select(F.col(link_col).alias("_link")).distinct()
     pages = detail_pages.join(links, detail_pages["url"] == links["_link"], "left_semi")
     facts = detail_facts(pages)
-    joined = cards.join(facts, cards[link_col] == facts["url"], "left")
+    joined = cards.join(facts, spread_nulls(cards[link_col], "page_id", "pos") == facts["url"], "left")
     return joined.withColumn("status", page_status(F.col(link_col))).withColumn("reason", reject_reason())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from listingflow.config import DEFAULT, SiteConfig
-from listingflow.functions.values import is_usable, is_zero_number
+from listingflow.functions.values import is_usable, is_zero_number, spread_nulls
 from listingflow.operators import pages as P
 from listingflow.operators import records as R
 from listingflow.sources.sinks import append_table, as_listing_strings
@@ -62,7 +62,7 @@ def records_from_attached(attached: DataFrame, history: DataFrame, cfg: SiteConf
     # The stored-id check runs on the JSON id before the 60 columns are built, so the join sits
     # below the wide projection rather than above it.
     ids = history.select(F.col("record_id").alias("_known_id")).where(F.col("_known_id").isNotNull())
-    fresh = ok.join(ids, ok["_j_record_id"] == ids["_known_id"], "left_anti")
+    fresh = ok.join(ids, spread_nulls(ok["_j_record_id"], "page_id", "pos") == ids["_known_id"], "left_anti")
     return R.conform_schema(R.stamp_records(R.coalesce_sources(fresh), cfg), keep=ARRIVAL)
 
 

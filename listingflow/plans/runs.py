@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from listingflow.config import DEFAULT, SiteConfig
 from listingflow.operators import fetches as FE
+from listingflow.operators import history as H
 from listingflow.operators import pages as P
 from listingflow.operators.records import rejected_listings
 from listingflow.operators import searches as S
 from listingflow.operators import taxonomy as T
 from listingflow.plans import listings as L
+from listingflow.session import run_folder, written
 from listingflow.sources.tables import read_table, spread
 
 
@@ -88,13 +90,15 @@ def load_day(
 
 
 def daily_run(
-    spark: SparkSession, tables_dir: str, target: str, out_dir: str, cfg: SiteConfig = DEFAULT
+    spark: SparkSession, tables_dir: str, target: str, out_dir: str, cfg: SiteConfig = DEFAULT,
+    sample_only: bool = False,
 ) -> DailyRun:
     """The whole day: plan searches, build records from the fetched pages, append new ones to
     ``target``, and write plan, overflow, rejects and metrics under ``out_dir``.
 
     The attached cards are checkpointed once, so records and rejects come from one parse of the
-    pages, and the batch is materialised before the append.
+    pages, and the batch is materialised before the append. ``sample_only`` tries the run out on the
+    one model that ``sample_plan`` picks: only its searches are planned and only their pages are read.
     """
     taxonomy = read_table(spark, tables_dir, "taxonomy")
     inventory = read_table(spark, tables_dir, "inventory")
@@ -104,10 +108,15 @@ def daily_run(
     history = spark.read.parquet(target)
 
     limits = T.limits_from_taxonomy(taxonomy, cfg).checkpoint(eager=True)
+    if sample_only:
+        limits = limits.join(S.sample_plan(limits, inventory, cfg), ["make", "model"], "left_semi").checkpoint(eager=True)
     leaves = S.split_searches(S.filter_inventory(inventory, limits), cfg)
     leaves = leaves.checkpoint(eager=True)
     S.plan_urls(leaves, limits, cfg).write.parquet(out_dir + "/plan")
     S.overflow_report(leaves, cfg).write.parquet(out_dir + "/overflow")
+    if sample_only:
+        planned = spark.read.parquet(out_dir + "/plan")
+        list_pages = list_pages.join(planned, list_pages["search_url"] == planned["url"], "left_semi")
 
     attached = L.attached_new_cards(list_pages, detail_pages, history, cfg).checkpoint(eager=True)
     # Materialised before the append, which changes the history these records were checked against.
@@ -117,3 +126,32 @@ def daily_run(
     metrics_table(taxonomy, limits, list_pages, cards, fetch_log, records, cfg).write.parquet(out_dir + "/metrics")
     loaded = L.load_batch(records, target)
     return DailyRun(loaded.appended, loaded.rows_written, out_dir)
+
+
+def typed_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed history and the values it can't read under ``out_dir``; return the typed rows.
+
+    ``out_dir`` is a new folder, by default one under the checkpoint folder.
+    """
+    out_dir = out_dir or run_folder(spark, "typed_history")
+    history = read_table(spark, tables_dir, "stored_listings")
+    H.typed_history(history).write.parquet(out_dir + "/typed")
+    H.unreadable_values(history).write.parquet(out_dir + "/unreadable")
+    return spark.read.parquet(out_dir + "/typed")
+
+
+def refresh_history(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, cfg: SiteConfig = DEFAULT
+) -> DataFrame:
+    """Write the refreshed history and a log of price changes under ``out_dir``; return the history.
+
+    The refreshed table is a new version beside the old one, which stays whole if the run stops;
+    readers move to it once it is there. ``out_dir`` is as for ``typed_history``.
+    """
+    out_dir = out_dir or run_folder(spark, "refresh_history")
+    history = read_table(spark, tables_dir, "stored_listings")
+    cards = P.card_summaries(spread(read_table(spark, tables_dir, "list_pages")), cfg, keep=("fetched_at",))
+    latest = written(H.latest_card_values(cards), "latest_cards")
+    H.price_changes(history, latest).write.parquet(out_dir + "/price_changes")
+    H.refresh_history(history, latest).write.parquet(out_dir + "/history")
+    return spark.read.parquet(out_dir + "/history")

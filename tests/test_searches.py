@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from listingflow.config import DEFAULT
 from listingflow.operators import quality as Q
 from listingflow.operators import searches as S
@@ -63,3 +66,25 @@ def test_crawl_gaps_tell_planned_searches_from_crawled_ones(spark):
     ], "page_id long, search_url string, search_ord long, page int, html string")
     got = {r.url: (r.planned_hits, r.adverts, r.status) for r in Q.crawl_gaps(plan, pages).collect()}
     assert got == {"u1": (7, 2, "complete"), "u2": (1, 0, "not_fetched"), "u3": (None, 0, "not_planned")}
+
+
+def test_newest_adverts_of_each_search(spark):
+    days = {"1": 3, "2": 5, "3": 5, "4": 1, "8": 2}
+    stock = _stock(spark, CARS).drop("listed_at").where(F.col("id").isin(*days))
+    listed = F.create_map(*[F.lit(x) for i, d in days.items() for x in (i, dt.datetime(2026, 6, d))])
+    stock = stock.withColumn("listed_at", listed[F.col("id")])
+    leaves = spark.createDataFrame(
+        [("a", "x", 0, None, None, None, 4), ("b", "y", 0, None, None, None, 1)],
+        "make string, model string, level int, year int, body_type string, gear string, n long",
+    )
+    got = S.newest_per_search(leaves, stock, replace(DEFAULT, cap=3)).collect()
+    assert sorted(r.id for r in got) == ["1", "2", "3", "8"]
+
+
+def test_facets_split_by_year_then_body_then_gear(spark):
+    limits = spark.createDataFrame([("a", "x", 1941, 1)], "make string, model string, year_to int, model_ord int")
+    children = S.expand_facets(limits).collect()
+    years = {r.year for r in children}
+    assert max(y for y in years if y) == 1941
+    assert len({tuple(r) for r in children}) == len(children)
+    assert len([r for r in children if r.level == 3]) == 3 * len([r for r in children if r.level == 2])
