@@ -28,7 +28,7 @@ TREES = 16
 DEPTH = 4  # hashes that neighbours share at least
 HASHES = TREES * DEPTH
 #: Neighbours looked at on either side, and how many of the most alike are kept for each document and tree.
-REACH, KEPT = 24, 2
+REACH, KEPT = 100, 10
 
 _SEPARATORS = separator_table()
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -146,6 +146,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     marks the document that has it. Words are separated by ASCII white space and A-Z count as a-z. A
     text of fewer than five words is one shingle; a null text or one without words is linked with
     nothing. Rows with one doc_id but different texts are linked by their own texts.
+
+    No two groups are joined without a confirmed link. In a crowd of hundreds of texts that are nearly,
+    but not quite, alike enough, a text whose only link is a borderline one can stay on its own.
     """
     marked = docs.select("doc_id", "text").mapInArrow(
         _signatures, "doc_id bigint, n_shingles bigint, node bigint, signature binary, low binary"
