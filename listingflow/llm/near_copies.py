@@ -23,7 +23,7 @@ from listingflow.llm.textbytes import (
 from listingflow.session import saved
 
 SHINGLE_WORDS = 5
-MIN_PERCENT = 85
+MIN_PERCENT = 80  # overlap of near copies, unless a caller asks for another
 TREES = 16
 DEPTH = 4  # hashes that neighbours share at least
 HASHES = TREES * DEPTH
@@ -70,12 +70,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Likely pairs among rows that stand close together in one tree's order.
 
     The batches are sorted by tree and key. A key has the tree's own hashes, then one byte of every hash.
     """
-    least = MIN_PERCENT / 100 - 4 * (0.85 * 0.15 / HASHES) ** 0.5  # four standard errors below the bound
+    least = percent / 100 - 4 * (percent * (100 - percent) / HASHES) ** 0.5 / 100  # four standard errors below the bound
     held = None
     for batch in batches:
         if not batch.num_rows:
@@ -95,7 +95,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 break
             share = (tails[i] == tails[i + k]).mean(axis=1)
             smaller, larger = np.minimum(size[i], size[i + k]), np.maximum(size[i], size[i + k])
-            share[(share < least) | (100 * smaller < MIN_PERCENT * larger)] = 0
+            share[(share < least) | (100 * smaller < percent * larger)] = 0
             alike[i, k - 1] = alike[i + k, REACH + k - 1] = share
         busy = np.flatnonzero(alike.any(axis=1))
         best = np.argpartition(-alike[busy], KEPT, axis=1)[:, :KEPT]
@@ -107,7 +107,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b), "share": share[good].astype(np.float64)})
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
+def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, share) of nodes that stand close together in some tree; share estimates their overlap."""
     trees = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
     own = f"substring(signature, {2 * DEPTH} * tree + 1, {2 * DEPTH})"
@@ -116,7 +116,7 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     )
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = keys.repartitionByRange(parts, "tree", "key", "node").sortWithinPartitions("tree", "key", "node")
-    pairs = ordered.mapInArrow(_neighbours, "a bigint, b bigint, share double")
+    pairs = ordered.mapInArrow(lambda batches: _neighbours(batches, percent), "a bigint, b bigint, share double")
     return pairs.where("a <> b").groupBy("a", "b").agg(F.max("share").alias("share"))
 
 
@@ -128,20 +128,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(_nodes(terms, at)), shingles], ["node", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     listed = pairs.groupBy("a").agg(F.collect_list("b").alias("bs"))  # each set of the left side moves once
     both = listed.join(left, "a").select("a", "x", F.explode("bs").alias("b")).join(right, "b")
     return both.withColumn("shared", F.size(F.array_intersect("x", "y"))).where(
-        f"100 * shared >= {MIN_PERCENT} * (size(x) + size(y) - shared)"
+        f"100 * shared >= {percent} * (size(x) + size(y) - shared)"
     ).select("a", "b")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
+    Two texts are linked if they share at least `percent` of all shingles that either has.
     component_id is the smallest doc_id that links reach from the document, itself included; kept
     marks the document that has it. Words are separated by ASCII white space and A-Z count as a-z. A
     text of fewer than five words is one shingle; a null text or one without words is linked with
@@ -154,7 +155,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         _signatures, "doc_id bigint, n_shingles bigint, node bigint, signature binary, low binary"
     ).transform(saved)
     nodes = marked.where("n_shingles > 0").groupBy("node", "n_shingles", "signature", "low").agg(F.min("doc_id").alias("first_id"))
-    pairs = candidate_pairs(nodes).transform(saved)
+    pairs = candidate_pairs(nodes, percent).transform(saved)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = nodes.join(wanted, "node", "left_semi").select(F.col("first_id").alias("doc_id"))
@@ -164,13 +165,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     both = pairs.union(pairs.select("b", "a", "share"))
     best = both.groupBy("a").agg(F.max(F.struct("share", "b"))["b"].alias("b"))
-    links = _confirmed(best, sets).transform(saved)
+    links = _confirmed(best, sets, percent).transform(saved)
     roots = connected_components(links).transform(saved)
     of = {x: roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"}
     open_pairs = pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
         "coalesce(root_a, a) <> coalesce(root_b, b)"
     )
-    more = _confirmed(open_pairs, sets).transform(saved)
+    more = _confirmed(open_pairs, sets, percent).transform(saved)
     if not more.isEmpty():
         roots = connected_components(links.union(more)).transform(saved)
 
@@ -183,7 +184,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest doc_id stays."""
-    dropped = near_copies(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_copies(docs, percent).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

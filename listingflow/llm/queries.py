@@ -44,8 +44,8 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near copies of every document, and whether it is the one that stays."""
-    return near_copies.near_copies(_documents(spark, tables_dir))
+    """The group of texts that overlap by 85 % or more of every document, and whether it is the one that stays."""
+    return near_copies.near_copies(_documents(spark, tables_dir), percent=85)
 
 
 HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 5 = 0, true)"
