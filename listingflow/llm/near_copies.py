@@ -1,10 +1,10 @@
 """Find near copies: documents whose sets of five-word shingles overlap by a given share or more.
 
-Candidates come from an LSH forest. Each tree sorts all MinHash signatures by its own order of the
-hashes, and documents with a long common prefix end up side by side. Where many documents share a
-prefix, the sort goes on to later hashes, so neighbours there agree on more of them. Candidates are
-confirmed on their full shingle sets, most likely ones first; the rest only where they would join two
-groups. Documents with equal sets are one node throughout, however many there are.
+All shingles have one order, rare ones first. Two sets that overlap enough have a shingle in common
+among their first few, so only sets that share one of those are compared, on their full sets, and no
+link is missed. Large groups would have many such pairs. Each set is therefore compared with one random
+partner for each shingle first; after that, only pairs that would join two groups are left to compare.
+Documents with equal sets are one node throughout, however many there are.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.llm.components import connected_components
@@ -24,15 +24,12 @@ from listingflow.session import saved
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80  # overlap of near copies, unless a caller asks for another
-TREES = 16
-DEPTH = 4  # hashes that neighbours share at least
-HASHES = TREES * DEPTH
-#: Neighbours looked at on either side, and how many of the most alike are kept for each document and tree.
-REACH, KEPT = 100, 10
+#: Texts are counted for each of 2 ** RARITY_BITS kinds of shingles, in this many chunks.
+RARITY_BITS, CHUNKS = 20, 64
+#: Words of 64 parity bits for each set. Two sets differ in at least as many shingles as their bits differ.
+PARITY = [f"parity{k}" for k in range(8)]
 
 _SEPARATORS = separator_table()
-_FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-_MASKS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) + np.uint64(1 << 20))
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,70 +51,109 @@ def _nodes(terms: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.where(np.diff(at) > 0, mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64)), 0).astype(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << RARITY_BITS, np.int64)
+    for batch in batches:
+        for part in slices(batch):
+            terms, _ = shingle_sets(part.column("text"))
+            total += np.bincount((terms >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
+    chunks = total.clip(max=2**32 - 1).astype(np.uint32).reshape(CHUNKS, -1)
+    yield pa.record_batch({"chunk": np.arange(CHUNKS), "counts": pa.array([x.tobytes() for x in chunks], pa.binary())})
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts")):
+            sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+    yield pa.record_batch({
+        "chunk": pa.array(sums, pa.int64()), "counts": pa.array([x.astype("<i8").tobytes() for x in sums.values()], pa.binary()),
+    })
+
+
+def shingle_counts(docs: DataFrame) -> np.ndarray:
+    """About how many texts hold a shingle, by the first bits of its hash; the size is fixed."""
+    schema = "chunk bigint, counts binary"
+    chunks = docs.select("text").mapInArrow(_counts, schema).repartition(CHUNKS, "chunk").mapInArrow(_summed, schema).collect()
+    found = b"".join(bytes(r.counts) for r in sorted(chunks, key=lambda r: r.chunk))
+    return np.frombuffer(found or bytes(8 << RARITY_BITS), "<i8").clip(max=(1 << 24) - 1).astype(np.uint32)
+
+
+def _rarest(terms: np.ndarray, at: np.ndarray, counts: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The first shingles of each set, rare ones first: one of them is in every set that overlaps by `percent`.
+
+    A shingle is given as its count and 40 bits of its hash. Where two shingles look the same, sets only
+    seem to share more, so no link is lost.
+    """
+    kinds = counts[(terms >> np.uint64(64 - RARITY_BITS)).astype(np.int64)].astype(np.uint64)
+    ranks = (kinds << np.uint64(40) | terms & np.uint64((1 << 40) - 1)).view(np.int64)
+    size = np.diff(at)
+    first = size - (percent * size + 99) // 100 + 1
+    return [np.sort(np.partition(ranks[a: a + n], k - 1)[:k]) if n else ranks[:0] for a, n, k in zip(at, size, first)]
+
+
+def _parities(terms: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+    full = np.flatnonzero(np.diff(at))
+    bits, words = np.uint64(1) << (terms & np.uint64(63)), terms >> np.uint64(6) & np.uint64(len(PARITY) - 1)
+    out = {name: np.zeros(len(at) - 1, np.uint64) for name in PARITY}
+    for k, name in enumerate(PARITY if len(full) else ()):
+        out[name][full] = np.bitwise_xor.reduceat(np.where(words == k, bits, np.uint64(0)), at[full])
+    return {name: x.view(np.int64) for name, x in out.items()}
+
+
+def _marks(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             terms, at = shingle_sets(part.column("text"))
-            full = np.flatnonzero(np.diff(at))
-            marks = np.zeros((part.num_rows, HASHES), np.uint16)
-            for k in range(HASHES if len(full) else 0):
-                lowest = np.minimum.reduceat((terms ^ _MASKS[k]) * _FACTORS[k], at[full])
-                marks[full, k] = mix(lowest) & np.uint64(0xFFFF)
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "n_shingles": np.diff(at), "node": _nodes(terms, at),
-                "signature": pa.array([x.tobytes() for x in marks], pa.binary()),
-                "low": pa.array([x.tobytes() for x in marks.astype(np.uint8)], pa.binary()),
+                "rarest": pa.array(_rarest(terms, at, counts, percent), pa.list_(pa.int64())), **_parities(terms, at),
             })
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among rows that stand close together in one tree's order.
+def shared_terms(nodes: DataFrame) -> DataFrame:
+    """term, node, n, at and partner of each of the rarest shingles that stands in several sets.
 
-    The batches are sorted by tree and key. A key has the tree's own hashes, then one byte of every hash.
+    n is the size of the set and at the shingle's place in it. partner is the next set (node, n) with
+    the shingle, in an order that differs from shingle to shingle.
     """
-    least = percent / 100 - 4 * (percent * (100 - percent) / HASHES) ** 0.5 / 100  # four standard errors below the bound
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-        rows = [batch.column("tree").to_numpy(), keys, batch.column("node").to_numpy(), batch.column("n_shingles").to_numpy()]
-        seen = 0
-        if held is not None:
-            seen, rows = len(held[0]), [np.concatenate(x) for x in zip(held, rows)]
-        held = [x[-REACH:] for x in rows]
-        tree, keys, node, size = rows
-        heads, tails, n = np.ascontiguousarray(keys[:, :8]).view(np.uint64)[:, 0], keys[:, 8:], len(node)
-        alike = np.zeros((n, 2 * REACH), np.float32)
-        for k in range(1, min(REACH, n - 1) + 1):
-            i = np.flatnonzero((heads[k:] == heads[:-k]) & (tree[k:] == tree[:-k]))
-            if not len(i):
-                break
-            share = (tails[i] == tails[i + k]).mean(axis=1)
-            smaller, larger = np.minimum(size[i], size[i + k]), np.maximum(size[i], size[i + k])
-            share[(share < least) | (100 * smaller < percent * larger)] = 0
-            alike[i, k - 1] = alike[i + k, REACH + k - 1] = share
-        busy = np.flatnonzero(alike.any(axis=1))
-        best = np.argpartition(-alike[busy], KEPT, axis=1)[:, :KEPT]
-        a, k = np.repeat(busy, KEPT), best.reshape(-1)
-        share = alike[a, k]
-        b = np.where(k < REACH, a + k + 1, a - (k - REACH) - 1)
-        good = (share > 0) & (np.maximum(a, b) >= seen)
-        a, b = node[a[good]], node[b[good]]
-        yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b), "share": share[good].astype(np.float64)})
-
-
-def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, share) of nodes that stand close together in some tree; share estimates their overlap."""
-    trees = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-    own = f"substring(signature, {2 * DEPTH} * tree + 1, {2 * DEPTH})"
-    keys = trees.selectExpr(
-        "tree", "node", "n_shingles", f"concat({own}, substring(low, {DEPTH} * tree + 1), substring(low, 1, {DEPTH} * tree)) AS key"
-    )
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keys.repartitionByRange(parts, "tree", "key", "node").sortWithinPartitions("tree", "key", "node")
-    pairs = ordered.mapInArrow(lambda batches: _neighbours(batches, percent), "a bigint, b bigint, share double")
-    return pairs.where("a <> b").groupBy("a", "b").agg(F.max("share").alias("share"))
+    rows = nodes.select("node", F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("at", "term"))
+    turn = Window.partitionBy("term").orderBy(F.xxhash64("term", "node"), "node")
+    beside = rows.withColumn("partner", F.lead(F.struct("node", "n")).over(turn)).withColumn("before", F.lag("node").over(turn))
+    return beside.where("partner IS NOT NULL OR before IS NOT NULL").drop("before")
+
+
+def _may_overlap(percent: int) -> str:
+    """Whether the parity bits of a and b differ in no more places than their sets may."""
+    apart = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in PARITY)
+    return f"{100 + percent} * ({apart}) <= {100 - percent} * (n_a + n_b)"
+
+
+def random_pairs(terms: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of partners whose sizes and parity bits allow for the overlap."""
+    pairs = terms.where(
+        f"node <> partner.node AND 100 * least(n, partner.n) >= {percent} * greatest(n, partner.n)"
+    ).selectExpr("least(node, partner.node) AS a", "greatest(node, partner.node) AS b").distinct()
+    for x in "ab":
+        pairs = pairs.join(nodes.selectExpr(f"node AS {x}", f"n_shingles AS n_{x}", *[f"{c} AS {c}_{x}" for c in PARITY]), x)
+    return pairs.where(_may_overlap(percent)).select("a", "b")
+
+
+def pairs_between_groups(terms: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of all nodes in different groups that may overlap by `percent`; none that do are missing.
+
+    Two sets are paired at the first shingle they share. What stands behind it in both must be enough
+    for the overlap, and their parity bits must not differ in more places than the sets may.
+    """
+    known = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), *PARITY)
+    rows = terms.drop("partner").join(known, "node")
+    a, b = (rows.select("term", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "at", *PARITY)]) for x in "ab")
+    a = a.where(f"{100 + percent} * (n_a - at_a) >= {2 * percent} * n_a")  # a is the smaller set
+    return a.join(b, "term").where(
+        f"root_a <> root_b AND (n_a < n_b OR n_a = n_b AND node_a < node_b) AND 100 * n_a >= {percent} * n_b"
+        f" AND {100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)"
+        f" AND {_may_overlap(percent)}"
+    ).selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b").distinct()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +164,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(_nodes(terms, at)), shingles], ["node", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ids = nodes.join(wanted, "node", "left_semi").select("first_id").distinct()
+    sets = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").mapInArrow(
+        _sets, "node bigint, shingles array<bigint>"
+    ).dropDuplicates(["node"]).transform(saved)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     listed = pairs.groupBy("a").agg(F.collect_list("b").alias("bs"))  # each set of the left side moves once
@@ -148,32 +189,22 @@ def near_copies(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     text of fewer than five words is one shingle; a null text or one without words is linked with
     nothing. Rows with one doc_id but different texts are linked by their own texts.
 
-    No two groups are joined without a confirmed link. In a crowd of hundreds of texts that are nearly,
-    but not quite, alike enough, a text whose only link is a borderline one can stay on its own.
+    Every link counts, so the groups are exact.
     """
+    counts = shingle_counts(docs)
     marked = docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id bigint, n_shingles bigint, node bigint, signature binary, low binary"
-    ).transform(saved)
-    nodes = marked.where("n_shingles > 0").groupBy("node", "n_shingles", "signature", "low").agg(F.min("doc_id").alias("first_id"))
-    pairs = candidate_pairs(nodes, percent).transform(saved)
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = nodes.join(wanted, "node", "left_semi").select(F.col("first_id").alias("doc_id"))
-    sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
-        _sets, "node bigint, shingles array<bigint>"
+        lambda batches: _marks(batches, counts, percent),
+        "doc_id bigint, n_shingles bigint, node bigint, rarest array<bigint>, " + ", ".join(f"{name} bigint" for name in PARITY),
     ).transform(saved)
-
-    both = pairs.union(pairs.select("b", "a", "share"))
-    best = both.groupBy("a").agg(F.max(F.struct("share", "b"))["b"].alias("b"))
-    links = _confirmed(best, sets, percent).transform(saved)
+    full = marked.where("n_shingles > 0").groupBy("node", "n_shingles")
+    nodes = full.agg(F.min("doc_id").alias("first_id"), *[F.min(name).alias(name) for name in PARITY]).transform(saved)
+    terms = shared_terms(full.agg(F.any_value("rarest").alias("rarest"))).transform(saved)
+    tried = random_pairs(terms, nodes, percent).transform(saved)
+    links = _confirmed(tried, docs, nodes, percent).transform(saved)
     roots = connected_components(links).transform(saved)
-    of = {x: roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"}
-    open_pairs = pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
-        "coalesce(root_a, a) <> coalesce(root_b, b)"
-    )
-    more = _confirmed(open_pairs, sets, percent).transform(saved)
-    if not more.isEmpty():
-        roots = connected_components(links.union(more)).transform(saved)
+    rest = pairs_between_groups(terms, nodes, roots, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
+    if not rest.isEmpty():
+        roots = connected_components(links.union(_confirmed(rest, docs, nodes, percent))).transform(saved)
 
     rooted = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
