@@ -25,7 +25,7 @@ HEX = re.compile(r"[0-9a-f]+")
 #: Words after which a credential may stand; wider than what ASSIGN takes.
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|bearer)["']?"""
-    r"""(?:\x20*(?:[:=]|=>)\x20*|\x20+is\x20+)["']?([^\s"'<>,;]{6,128})""",
+    r"""(?:\x20*(?:[:=]|=>)\x20*|\x20+is\x20+)["']?([^\s"'<>,;]{6,})""",
     re.I | re.A,
 )
 CONTEXT_WORDS = (b"pass", b"pwd", b"secret", b"token", b"api", b"credential", b"bearer")
