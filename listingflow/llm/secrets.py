@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from listingflow.llm.textbytes import slices, text_buffer
+from listingflow.llm.textbytes import slices, text_buffer, word_spans
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -103,12 +103,9 @@ def _may_hold_secrets(part: pa.RecordBatch, column: str) -> np.ndarray:
         while i >= 0:
             at.append(i)
             i = low.find(word, i + 1)
-    edges = np.flatnonzero(np.diff(np.r_[False, _HEX_BYTES[data], False].astype(np.int8)))
-    at = np.concatenate([np.array(at, np.int64), edges[::2][edges[1::2] - edges[::2] >= 24]])
-    inside = np.searchsorted(offsets, at, "right") - 1
-    hits[inside] = True
-    # A run may go on over the border of two texts; then the later text may hold the longer part.
-    hits[np.minimum(inside + 1, len(hits) - 1)] = True
+    hits[np.searchsorted(offsets, np.array(at, np.int64), "right") - 1] = True
+    starts, ends, texts = word_spans(data, offsets, ~_HEX_BYTES)
+    hits[texts[ends - starts >= 24]] = True
     return hits
 
 
