@@ -6,8 +6,12 @@ Results carry digests in place of texts and token ids, so that two runs can be c
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from listingflow.llm import byte_bpe, exact_copies, fingerprints, near_copies, packing, quality, repeated_passages, secrets, toxicity
+from listingflow.llm import (
+    byte_bpe, exact_copies, filter_audit, fingerprints, near_copies, packing, quality, repeated_passages, secrets, toxicity,
+    vector_codes,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +86,16 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", f"length(kept) + {removed} AS n_bytes", f"{removed} AS n_removed",
         "cast(size(removed) AS bigint) AS n_spans", "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they could be applied in."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    failures = filter_audit.failed_filters(_documents(spark, tables_dir))
+    return filter_audit.audit_filters(filter_audit.count_failures(failures, labels), "ABCDE")
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every vector, and the error that it brings."""
+    codes = vector_codes.compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return codes.withColumn("code", F.lower(F.hex("code")))
