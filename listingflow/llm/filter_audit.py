@@ -14,19 +14,15 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.values import spread_nulls
+from listingflow.llm.textbytes import distinct_in_text, separator_table, slices, span_hashes, text_buffer, word_spans
 
-WORDS = "array_remove(split(coalesce(text, ''), '[\\\\x20\\\\x09-\\\\x0D]+'), '')"
-#: Condition under which a text fails each filter; `words` are its words. One more filter, E, compares texts.
-TEXT_FILTERS = {
-    "A": "size(words) < 50",
-    "B": "100 * size(array_distinct(words)) < 65 * size(words)",
-    "C": "100 * length(regexp_replace(text, '[^A-Z]+', '')) > 5 * length(text)",
-    "D": "text RLIKE '[#$%&*|]'",
-}
+_SEPARATORS = separator_table()
+_CAPITAL = separator_table(range(ord("A"), ord("Z") + 1))
+_SYMBOL = separator_table(b"#$%&*|")
 PARTS_AT_ONCE = 100
 COUNTS = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
 
@@ -46,26 +42,46 @@ def paths_through(filters: int) -> np.ndarray:
     return np.array([[0 if s >> f & 1 else reach[s] * leave[s | 1 << f] for f in range(filters)] for s in range(sets)])
 
 
+def failed_text_filters(column: pa.Array) -> np.ndarray:
+    """A bit mask for each text: under 50 words (1), under 65 % distinct words (2), over 5 % capitals (4), symbols (8).
+
+    Capitals are A-Z, symbols any of #$%&*|; words are separated by ASCII white space. A null text is empty.
+    """
+    data, offsets = text_buffer(column)
+    starts, ends, texts = word_spans(data, offsets, _SEPARATORS)
+    words = np.bincount(texts, minlength=len(column))
+    distinct = np.bincount(texts[distinct_in_text(span_hashes(data, starts, ends), texts)], minlength=len(column))
+
+    def count(found: np.ndarray) -> np.ndarray:
+        return np.diff(np.r_[0, np.cumsum(found)][offsets])
+
+    few, repetitive = words < 50, 100 * distinct < 65 * words
+    shouting = 100 * count(_CAPITAL[data]) > 5 * count(data & 0xC0 != 0x80)  # of code points, not bytes
+    return few + 2 * repetitive + 4 * shouting + 8 * (count(_SYMBOL[data]) > 0)
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch):
+            failed = pa.array(failed_text_filters(rows.column("text")), pa.int32())
+            yield pa.record_batch([*(rows.column(c) for c in ("doc_id", "part", "digest")), failed], ["doc_id", "part", "digest", "failed"])
+
+
 def failed_filters(docs: DataFrame) -> DataFrame:
     """doc_id, part (the source, '' for null) and failed, a bit mask of the filters A to E that the text fails.
 
-    A null text is empty. E fails where a smaller doc_id has the same text; a row without a doc_id
-    never fails it and fails no other.
+    A to D are those of `failed_text_filters`. E fails where a smaller doc_id has the same text; a row
+    without a doc_id never fails it and makes no other row fail. Null texts equal empty ones.
     """
-    judged = (
-        docs.selectExpr("doc_id", "coalesce(source, '') AS part", "coalesce(text, '') AS text", f"{WORDS} AS words")
-        .select("doc_id", "part", F.sha2("text", 256).alias("digest"), _mask([F.expr(x) for x in TEXT_FILTERS.values()]).alias("failed"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    judged = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("source", F.lit("")).alias("part"), digest.alias("digest"), "text").mapInArrow(
+        _judged, "doc_id bigint, part string, digest string, failed int"
     )
-    firsts = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("of")).groupBy("of").agg(F.min("doc_id").alias("first"))
+    firsts = docs.select("doc_id", digest.alias("of")).groupBy("of").agg(F.min("doc_id").alias("first"))
     # Joined by text and id, as many rows may share a text.
     found = judged.join(firsts, (F.col("digest") == F.col("of")) & (F.col("doc_id") == F.col("first")), "left")
     repeated = F.col("doc_id").isNotNull() & F.col("first").isNull()
-    return found.select("doc_id", "part", (F.col("failed") + F.when(repeated, 1 << len(TEXT_FILTERS)).otherwise(0)).alias("failed"))
-
-
-def _mask(failures: list[Column]) -> Column:
-    bits = [F.when(fails, 1 << k).otherwise(0) for k, fails in enumerate(failures)]
-    return sum(bits[1:], bits[0])
+    return found.select("doc_id", "part", (F.col("failed") + F.when(repeated, 16).otherwise(0)).alias("failed"))
 
 
 def count_failures(failures: DataFrame, labels: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.llm import ngram_join as ngrams
 from listingflow.llm import (
     byte_bpe, exact_copies, filter_audit, fingerprints, near_copies, packing, quality, repeated_passages, secrets, toxicity,
     vector_codes,
@@ -99,3 +100,8 @@ def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A four-byte code for every vector, and the error that it brings."""
     codes = vector_codes.compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
     return codes.withColumn("code", F.lower(F.hex("code")))
+
+
+def ngram_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word n-grams overlap by 85 % or more."""
+    return ngrams.similar_sets(_documents(spark, tables_dir), size=4, percent=85).drop("text_key")

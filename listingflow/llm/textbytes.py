@@ -119,3 +119,11 @@ def shingle_hashes(words: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.
     first = np.r_[True, texts[1:] != texts[:-1]]
     keep = (length == size) | first
     return mix(out + length)[keep], texts[keep]
+
+
+def distinct_in_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Places of each text's distinct hashes, in ascending order; of equal ones, any place."""
+    keys = mix(hashes ^ texts.astype(np.uint64) * np.uint64(_MULTIPLIER))
+    order = np.argsort(keys)
+    keys = keys[order]
+    return np.sort(order[np.r_[True, keys[1:] != keys[:-1]][: len(keys)]])
