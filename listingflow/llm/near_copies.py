@@ -1,10 +1,10 @@
-"""Find near copies: documents whose sets of five-word shingles overlap by a given share or more.
+"""Find near copies with an LSH forest: documents whose sets of five-word shingles overlap by a given share.
 
-All shingles have one order, rare ones first. Two sets that overlap enough have a shingle in common
-among their first few, so only sets that share one of those are compared, on their full sets, and no
-link is missed. Large groups would have many such pairs. Each set is therefore compared with one random
-partner for each shingle first; after that, only pairs that would join two groups are left to compare.
-Documents with equal sets are one node throughout, however many there are.
+Each set gets several signatures, rows of bytes that agree the more often, the more two sets overlap. A
+tree of the forest is the sets in the order of one signature. Neighbours with the longest common start are
+candidates, so the depth at which sets are compared follows from how crowded their region is. Candidates
+are checked on their full sets. The few links that no tree shows are found by joining the groups on their
+rarest shingles.
 """
 
 from __future__ import annotations
@@ -13,171 +13,55 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.llm.components import connected_components
-from listingflow.llm.textbytes import (
-    lower_ascii, mix, separator_table, shingle_hashes, slices, span_hashes, text_buffer, word_spans,
-)
-from listingflow.session import saved
+from listingflow.llm.ngram_join import similar_sets
+from listingflow.llm.textbytes import mix
+from listingflow.session import written
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80  # overlap of near copies, unless a caller asks for another
-#: Texts are counted for each of 2 ** RARITY_BITS kinds of shingles, in this many chunks.
-RARITY_BITS, CHUNKS = 20, 64
-#: Words of 64 parity bits for each set. Two sets differ in at least as many shingles as their bits differ.
-PARITY = [f"parity{k}" for k in range(8)]
+TREES, DEPTH = 8, 8  # signatures of a set, and bytes of each
+MIN_DEPTH = 3  # bytes that candidates have in common; unrelated sets seldom do
 
-_SEPARATORS = separator_table()
+_FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts, text by text, and the texts' offsets in them."""
-    data, offsets = text_buffer(column)
-    data = lower_ascii(data)
-    starts, ends, texts = word_spans(data, offsets, _SEPARATORS)
-    terms, of = shingle_hashes(span_hashes(data, starts, ends), texts, SHINGLE_WORDS)
-    order = np.lexsort((terms, of)) if len(terms) else np.zeros(0, np.int64)
-    terms, of = terms[order], of[order]
-    new = np.r_[True, (terms[1:] != terms[:-1]) | (of[1:] != of[:-1])][: len(terms)]
-    terms, of = terms[new], of[new]
-    return terms, np.searchsorted(of, np.arange(len(offsets)))
-
-
-def _nodes(terms: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A hash of each set; 0 for an empty one."""
-    sums = np.r_[np.uint64(0), np.cumsum(mix(terms ^ np.uint64(0x5851F42D4C957F2D)))]
-    return np.where(np.diff(at) > 0, mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64)), 0).astype(np.int64)
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << RARITY_BITS, np.int64)
-    for batch in batches:
-        for part in slices(batch):
-            terms, _ = shingle_sets(part.column("text"))
-            total += np.bincount((terms >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
-    chunks = total.clip(max=2**32 - 1).astype(np.uint32).reshape(CHUNKS, -1)
-    yield pa.record_batch({"chunk": np.arange(CHUNKS), "counts": pa.array([x.tobytes() for x in chunks], pa.binary())})
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts")):
-            sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
-    yield pa.record_batch({
-        "chunk": pa.array(sums, pa.int64()), "counts": pa.array([x.astype("<i8").tobytes() for x in sums.values()], pa.binary()),
-    })
-
-
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """About how many texts hold a shingle, by the first bits of its hash; the size is fixed."""
-    schema = "chunk bigint, counts binary"
-    chunks = docs.select("text").mapInArrow(_counts, schema).repartition(CHUNKS, "chunk").mapInArrow(_summed, schema).collect()
-    found = b"".join(bytes(r.counts) for r in sorted(chunks, key=lambda r: r.chunk))
-    return np.frombuffer(found or bytes(8 << RARITY_BITS), "<i8").clip(max=(1 << 24) - 1).astype(np.uint32)
-
-
-def _rarest(terms: np.ndarray, at: np.ndarray, counts: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The first shingles of each set, rare ones first: one of them is in every set that overlaps by `percent`.
-
-    A shingle is given as its count and 40 bits of its hash. Where two shingles look the same, sets only
-    seem to share more, so no link is lost.
-    """
-    kinds = counts[(terms >> np.uint64(64 - RARITY_BITS)).astype(np.int64)].astype(np.uint64)
-    ranks = (kinds << np.uint64(40) | terms & np.uint64((1 << 40) - 1)).view(np.int64)
-    size = np.diff(at)
-    first = size - (percent * size + 99) // 100 + 1
-    return [np.sort(np.partition(ranks[a: a + n], k - 1)[:k]) if n else ranks[:0] for a, n, k in zip(at, size, first)]
-
-
-def _parities(terms: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+def signatures(terms: np.ndarray, at: np.ndarray) -> pa.Array:
+    """TREES numbers for each set, each made of a byte of DEPTH smallest hashes; empty sets have none."""
     full = np.flatnonzero(np.diff(at))
-    bits, words = np.uint64(1) << (terms & np.uint64(63)), terms >> np.uint64(6) & np.uint64(len(PARITY) - 1)
-    out = {name: np.zeros(len(at) - 1, np.uint64) for name in PARITY}
-    for k, name in enumerate(PARITY if len(full) else ()):
-        out[name][full] = np.bitwise_xor.reduceat(np.where(words == k, bits, np.uint64(0)), at[full])
-    return {name: x.view(np.int64) for name, x in out.items()}
+    keys = np.zeros((len(full), TREES), np.uint64)
+    for k, factor in enumerate(_FACTORS if len(full) else ()):
+        least = np.minimum.reduceat(terms * factor, at[full])
+        keys[:, k // DEPTH] = keys[:, k // DEPTH] << np.uint64(8) | mix(least) >> np.uint64(56)
+    ends = np.r_[0, np.cumsum(np.where(np.diff(at) > 0, TREES, 0))]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.reshape(-1).view(np.int64)))
 
 
-def _marks(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets next to each other in a tree, from rows in the trees' order."""
+    last = [np.zeros(0, np.int64) for _ in range(3)]
     for batch in batches:
-        for part in slices(batch):
-            terms, at = shingle_sets(part.column("text"))
-            yield pa.record_batch({
-                "doc_id": part.column("doc_id"), "n_shingles": np.diff(at), "node": _nodes(terms, at),
-                "rarest": pa.array(_rarest(terms, at, counts, percent), pa.list_(pa.int64())), **_parities(terms, at),
-            })
-
-
-def shared_terms(nodes: DataFrame) -> DataFrame:
-    """term, node, n, at and partner of each of the rarest shingles that stands in several sets.
-
-    n is the size of the set and at the shingle's place in it. partner is the next set (node, n) with
-    the shingle, in an order that differs from shingle to shingle.
-    """
-    rows = nodes.select("node", F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("at", "term"))
-    turn = Window.partitionBy("term").orderBy(F.xxhash64("term", "node"), "node")
-    beside = rows.withColumn("partner", F.lead(F.struct("node", "n")).over(turn)).withColumn("before", F.lag("node").over(turn))
-    return beside.where("partner IS NOT NULL OR before IS NOT NULL").drop("before")
-
+        tree, key, node = (np.r_[x, batch.column(c).to_numpy()] for x, c in zip(last, ("tree", "mark", "node")))
+        last = [tree[-1:], key[-1:], node[-1:]]
+        apart = (key[1:] ^ key[:-1]).view(np.uint64)
+        common = sum((apart >> np.uint64(64 - 8 * depth) == 0).astype(np.int64) for depth in range(1, DEPTH + 1))
+        common[tree[1:] != tree[:-1]] = 0
+        longest = np.maximum(np.r_[0, common], np.r_[common, 0])  # of each row with either neighbour
+        near = common >= np.maximum(MIN_DEPTH, np.minimum(longest[1:], longest[:-1]))
+        yield pa.record_batch({"a": node[:-1][near], "b": node[1:][near]})
 
-def _may_overlap(percent: int) -> str:
-    """Whether the parity bits of a and b differ in no more places than their sets may."""
-    apart = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in PARITY)
-    return f"{100 + percent} * ({apart}) <= {100 - percent} * (n_a + n_b)"
 
+def forest_pairs(nodes: DataFrame, terms: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b) of all trees. Sorting splits a crowded region over tasks as well."""
+    rows = nodes.select("node", F.posexplode("marks").alias("tree", "mark"))
+    order = ["tree", "mark", "node"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a bigint, b bigint")
 
-def random_pairs(terms: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of partners whose sizes and parity bits allow for the overlap."""
-    pairs = terms.where(
-        f"node <> partner.node AND 100 * least(n, partner.n) >= {percent} * greatest(n, partner.n)"
-    ).selectExpr("least(node, partner.node) AS a", "greatest(node, partner.node) AS b").distinct()
-    for x in "ab":
-        pairs = pairs.join(nodes.selectExpr(f"node AS {x}", f"n_shingles AS n_{x}", *[f"{c} AS {c}_{x}" for c in PARITY]), x)
-    return pairs.where(_may_overlap(percent)).select("a", "b")
 
-
-def pairs_between_groups(terms: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of all nodes in different groups that may overlap by `percent`; none that do are missing.
-
-    Two sets are paired at the first shingle they share. What stands behind it in both must be enough
-    for the overlap, and their parity bits must not differ in more places than the sets may.
-    """
-    known = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), *PARITY)
-    rows = terms.drop("partner").join(known, "node")
-    a, b = (rows.select("term", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "at", *PARITY)]) for x in "ab")
-    a = a.where(f"{100 + percent} * (n_a - at_a) >= {2 * percent} * n_a")  # a is the smaller set
-    return a.join(b, "term").where(
-        f"root_a <> root_b AND (n_a < n_b OR n_a = n_b AND node_a < node_b) AND 100 * n_a >= {percent} * n_b"
-        f" AND {100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)"
-        f" AND {_may_overlap(percent)}"
-    ).selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b").distinct()
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            terms, at = shingle_sets(part.column("text"))
-            shingles = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(terms.view(np.int64)))
-            yield pa.record_batch([pa.array(_nodes(terms, at)), shingles], ["node", "shingles"])
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets overlap enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = nodes.join(wanted, "node", "left_semi").select("first_id").distinct()
-    sets = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").mapInArrow(
-        _sets, "node bigint, shingles array<bigint>"
-    ).dropDuplicates(["node"]).transform(saved)
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    listed = pairs.groupBy("a").agg(F.collect_list("b").alias("bs"))  # each set of the left side moves once
-    both = listed.join(left, "a").select("a", "x", F.explode("bs").alias("b")).join(right, "b")
-    return both.withColumn("shared", F.size(F.array_intersect("x", "y"))).where(
-        f"100 * shared >= {percent} * (size(x) + size(y) - shared)"
-    ).select("a", "b")
+def _groups(docs: DataFrame, percent: int) -> DataFrame:
+    return similar_sets(docs, SHINGLE_WORDS, percent, signatures, forest_pairs)
 
 
 def near_copies(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -191,31 +75,28 @@ def near_copies(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
 
     Every link counts, so the groups are exact.
     """
-    counts = shingle_counts(docs)
-    marked = docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _marks(batches, counts, percent),
-        "doc_id bigint, n_shingles bigint, node bigint, rarest array<bigint>, " + ", ".join(f"{name} bigint" for name in PARITY),
-    ).transform(saved)
-    full = marked.where("n_shingles > 0").groupBy("node", "n_shingles")
-    nodes = full.agg(F.min("doc_id").alias("first_id"), *[F.min(name).alias(name) for name in PARITY]).transform(saved)
-    terms = shared_terms(full.agg(F.any_value("rarest").alias("rarest"))).transform(saved)
-    tried = random_pairs(terms, nodes, percent).transform(saved)
-    links = _confirmed(tried, docs, nodes, percent).transform(saved)
-    roots = connected_components(links).transform(saved)
-    rest = pairs_between_groups(terms, nodes, roots, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
-    if not rest.isEmpty():
-        roots = connected_components(links.union(_confirmed(rest, docs, nodes, percent))).transform(saved)
-
-    rooted = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
-    components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    result = marked.select("doc_id", "n_shingles", "node").join(rooted.join(components, "root").select("node", "component_id"), "node", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-    )
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return _groups(docs, percent).select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest doc_id stays."""
-    dropped = near_copies(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near copies, with all their columns.
+
+    Of each group the row with the smallest doc_id stays; rows without a doc_id go first. Rows are told
+    apart by doc_id and text, so other texts with the same doc_id stay. Of wholly tied rows, any one
+    stays. Documents without words, null texts included, all stay, and an empty table stays empty.
+    """
+    rows = _groups(docs, percent).where("root IS NOT NULL").groupBy("root", "doc_id", "text_key").count()
+    best = rows.groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("best"), F.sum("count").alias("copies")
+    ).where("copies > 1")
+    judged = rows.join(best, "root").selectExpr(
+        "doc_id AS of_id", "text_key AS of_text", "doc_id <=> best.doc_id AND text_key = best.text_key AS stays", "count"
+    ).where("NOT stays OR count > 1").transform(lambda x: written(x, "copies"))
+    key = F.xxhash64(docs["text"])
+
+    def matching(found: DataFrame, how: str) -> DataFrame:
+        return docs.join(found, docs["doc_id"].eqNullSafe(found["of_id"]) & (key == found["of_text"]), how)
+
+    single, tied = matching(judged, "left_anti"), judged.where("stays")
+    return single if tied.isEmpty() else single.unionByName(matching(tied, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -239,12 +239,13 @@ def _neighbours(nodes: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None = None, first_pairs=_neighbours) -> DataFrame:
-    """doc_id, text_key (xxhash64 of the text), n_shingles and component_id of every document.
+    """doc_id, text_key (xxhash64 of the text), n_shingles, root and component_id of every document.
 
     Two documents are linked if they share at least `percent` of all word n-grams (of `size` words) that
     either has. component_id is the smallest doc_id that links reach, itself included. A null text or one
     without words is linked with nothing and has its own doc_id. Rows that share a doc_id are linked by
-    their own texts; a group without any doc_id has a null component_id.
+    their own texts. root names the group, null for a document without words; a group without any doc_id
+    has a root but no component_id.
 
     `first_pairs(nodes, terms)` gives the pairs (a, b) to compare first. They only save work: all links
     between the groups that they lead to are looked for afterwards. `marks` computes a column for it from
@@ -274,6 +275,6 @@ def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None =
 
     rooted = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_node = rooted.join(groups, "root").select("node", "component_id").transform(lambda x: written(x, "groups"))
+    of_node = rooted.join(groups, "root").select("node", "root", "component_id").transform(lambda x: written(x, "groups"))
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return rows.join(of_node, "node", "left").select("doc_id", "text_key", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    return rows.join(of_node, "node", "left").select("doc_id", "text_key", F.col("n").alias("n_shingles"), "root", component.alias("component_id"))

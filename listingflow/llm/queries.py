@@ -104,4 +104,4 @@ def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ngram_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word n-grams overlap by 85 % or more."""
-    return ngrams.similar_sets(_documents(spark, tables_dir), size=4, percent=85).drop("text_key")
+    return ngrams.similar_sets(_documents(spark, tables_dir), size=4, percent=85).drop("text_key", "root")
