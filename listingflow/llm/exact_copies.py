@@ -131,7 +131,8 @@ def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined = pa.table(batch).join(best, "digest")
         ties = joined.filter(pa.compute.equal(joined["doc_id"], joined["doc_id_max"])).group_by("digest").aggregate([("digest", "count")])
         out = best.join(ties.rename_columns(["digest", "ties"]), "digest").select(["digest", "doc_id_max", "digest_count", "ties"])
-        out = out.set_column(3, "ties", pa.compute.fill_null(out["ties"], 1))
+        # Rows without a doc_id are tied where no row of their text has one.
+        out = out.set_column(3, "ties", pa.compute.coalesce(out["ties"], out["digest_count"]))
         yield from out.rename_columns(["digest", "keep_id", "copies", "ties"]).to_batches()
 
 

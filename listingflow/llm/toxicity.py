@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from listingflow.session import saved
 
 TRAINING_DOCUMENTS = 20_000  # labelled documents that insults are learned from, at most
-MAX_TERMS = 5_000  # learned insults, at most
 STEMS = (4, 5, 6, 7, 8)  # letters of the word beginnings that are tried
 MIN_DOCUMENTS, MIN_SHARE, MAX_CHANCE = 3, 0.95, 0.01
 
@@ -130,36 +129,33 @@ def learn_insults(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCU
     if not toxic or toxic == total:
         return []
 
-    def counted(of: int, only: frozenset[str] | None) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, words = Counter(), Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                found = _beginnings(text)
+                documents.update(found)
+                words.update(w[:n] + "*" for w in found if w[-1] != "*" for n in STEMS if len(w) > n)
+        yield pa.record_batch({
+            "term": pa.array(documents, pa.string()), "documents": pa.array(documents.values(), pa.int64()),
+            "words": pa.array([words.get(t, n) for t, n in documents.items()], pa.int64()),
+        })
+
+    def counted(of: int) -> DataFrame:
         """Documents with each term and words behind it, over documents of one label."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            documents, words = Counter(), Counter()
-            for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    found = _beginnings(text)
-                    for term in found if only is None else found & only:
-                        documents[term] += 1
-                    if only is None:
-                        words.update(w[:n] + "*" for w in found if w[-1] != "*" for n in STEMS if len(w) > n)
-            yield pa.record_batch({
-                "term": pa.array(documents, pa.string()), "documents": pa.array(documents.values(), pa.int64()),
-                "words": pa.array([words.get(t, n) for t, n in documents.items()], pa.int64()),
-            })
-
         chosen = F.broadcast(known.where(F.col("toxic") == of).select("doc_id"))  # `limit` ids at most
         return docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").select("text").mapInArrow(
             count, "term string, documents bigint, words bigint"
         ).groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words"))
 
-    counts = counted(1, None).where(F.col("documents") >= MIN_DOCUMENTS).transform(saved)
+    counts = counted(1).where(F.col("documents") >= MIN_DOCUMENTS).transform(saved)
     # By chance, a term's words would all stand in toxic documents with a probability of share ** words.
     least = math.log(max(1, counts.count()) / MAX_CHANCE) / math.log(total / toxic)
-    often = counts.where(F.col("words") >= least).orderBy(F.desc("documents"), "term").limit(4 * MAX_TERMS).collect()
-    inside = {r["term"]: r["documents"] for r in often}
-    outside = {r["term"]: r["documents"] for r in counted(0, frozenset(inside)).collect()}
-    clear = {t: n for t, n in inside.items() if n >= MIN_SHARE * (n + outside.get(t, 0))}
-    return sorted(_narrowest(clear))[:MAX_TERMS]
+    outside = counted(0).select("term", F.col("documents").alias("outside"))
+    clear = counts.where(F.col("words") >= least).join(outside, "term", "left").where(
+        F.col("documents") >= MIN_SHARE * (F.col("documents") + F.coalesce("outside", F.lit(0)))
+    )
+    return sorted(_narrowest({r["term"]: r["documents"] for r in clear.select("term", "documents").collect()}))
 
 
 def _narrowest(terms: dict[str, int]) -> set[str]:
@@ -174,7 +170,10 @@ def _narrowest(terms: dict[str, int]) -> set[str]:
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """doc_id and score, from 0 to 1, of every document; only doc_id and text are read."""
+    """doc_id and score, from 0 to 1, of every document; only doc_id and text are read.
+
+    Repeated rows are scored each for itself. A null or empty text scores 0; an empty table gives none.
+    """
     insults = sorted({*grammar.words, *(s + "*" for s in grammar.stems)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +186,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
+    """The documents that score below the threshold, with all their columns; null and empty texts stay."""
     insults = sorted({*grammar.words, *(s + "*" for s in grammar.stems)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
