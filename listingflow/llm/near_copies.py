@@ -53,7 +53,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": node[:-1][near], "b": node[1:][near]})
 
 
-def forest_pairs(nodes: DataFrame, terms: DataFrame) -> DataFrame:
+def forest_pairs(nodes: DataFrame) -> DataFrame:
     """Candidate pairs (a, b) of all trees. Sorting splits a crowded region over tasks as well."""
     rows = nodes.select("node", F.posexplode("marks").alias("tree", "mark"))
     order = ["tree", "mark", "node"]

@@ -142,10 +142,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch], counts: np.ndarray, size: int,
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose n-gram stands in several sets, from rows sorted by term, share and node.
+    """Rows whose n-gram stands in several sets, from rows sorted by term, share, at and node.
 
-    Adds lead and before, the first set with the n-gram and the one before this. Rows of common n-grams,
-    which are dealt over several shares, all stay.
+    Adds lead and before, the first set with the n-gram and the one before this. The first set has the
+    fewest n-grams that are rarer, so of many versions of a text it is about the least edited, which is
+    like most of the others. Rows of common n-grams, which are dealt over several shares, all stay.
     """
     empty = {"term": np.zeros(0, np.int64), "share": np.zeros(0, np.int32), "node": np.zeros(0, np.int64), "at": np.zeros(0, np.int32)}
     held, lead = empty, None  # the last row so far, and the first node of its run
@@ -192,19 +193,41 @@ def _pairs_between_groups(terms: DataFrame, nodes: DataFrame, roots: DataFrame,
     """Pairs (a, b) of nodes in different groups that may overlap by `percent`; none that do are missing.
 
     Groups are paired before their sets are, so the sets of one group never meet. What stands behind a
-    shared n-gram in both sets must be enough for the overlap (at is its place).
+    shared n-gram in both sets must be enough for the overlap (at is its place, rest what stands behind).
+    A group of one set is compared as that set from the start.
     """
     known = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "n", *PARITY)
     rows = terms.select("term", "node", "at").join(known.select("node", "root"), "node")
     mixed = rows.groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("term")
     rows = rows.join(mixed, "term", "left_semi").join(known.drop("root"), "node").transform(lambda x: written(x, "mixed"))
-    groups = rows.select("term", "root").distinct()
-    pairs = groups.withColumnRenamed("root", "root_a").join(groups.withColumnRenamed("root", "root_b"), "term").where("root_a < root_b")
-    for x in "ab":
-        side = rows.select("term", *[F.col(c).alias(f"{c}_{x}") for c in ("root", "node", "n", "at", *PARITY)])
-        pairs = pairs.join(side, ["term", f"root_{x}"])
-    enough = f"{100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)"
-    return pairs.where(f"{_may_overlap(percent)} AND {enough}").selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b").distinct()
+    groups = rows.groupBy("term", "root").agg(
+        F.count("*").alias("sets"), F.max(F.col("n") - F.col("at")).alias("rest"), F.min("n").alias("n"), F.max("n").alias("most"),
+        *[F.min(c).alias(c) for c in PARITY],
+    )
+
+    def named(table: DataFrame, x: str) -> DataFrame:
+        return table.select("term", *[F.col(c).alias(f"{c}_{x}") for c in table.columns if c != "term"])
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str], where: str) -> DataFrame:
+        right = right.select(*[F.col(c).alias(f"_{c}") if c in on else c for c in right.columns])
+        keys = " AND ".join(f"{c} = _{c}" for c in on)
+        return left.join(right, F.expr(f"{keys} AND {where}")).drop(*[f"_{c}" for c in on])
+
+    def behind(x: str, y: str) -> str:
+        return f"{100 + percent} * least({x}, {y}) >= {percent} * (n_a + n_b)"
+
+    sizes = f"100 * most_b >= {percent} * n_a AND 100 * most_a >= {percent} * n_b"
+    similar = _may_overlap(percent)
+    pairs = joined(
+        named(groups, "a"), named(groups, "b"), ["term"],
+        f"root_a < root_b AND {sizes} AND {behind('rest_a', 'rest_b')} AND (sets_a > 1 OR sets_b > 1 OR {similar})",
+    )
+    of_a, of_b = (named(rows, x) for x in "ab")
+    pairs = pairs.select("term", "root_a", *[c for c in pairs.columns if c.endswith("_b")])
+    pairs = joined(pairs, of_a, ["term", "root_a"], f"(sets_b > 1 OR {similar}) AND {behind('n_a - at_a', 'rest_b')}")
+    pairs = pairs.select("term", "root_b", *[c for c in of_a.columns if c not in ("term", "root_a")])
+    pairs = joined(pairs, of_b, ["term", "root_b"], f"{similar} AND {behind('n_a - at_a', 'n_b - at_b')}")
+    return pairs.selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b").distinct()
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -219,26 +242,25 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets overlap enough. Only the texts in question are moved."""
+    """The pairs whose full sets overlap enough. Only the sets in question are moved, of one document each."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = nodes.join(asked, "node", "left_semi").select("text_key").distinct().transform(lambda x: written(x, "asked"))
-    sets = texts.join(keys, "text_key", "left_semi").select("text").mapInArrow(
+    firsts = nodes.join(asked, "node", "left_semi").selectExpr("first.doc_id AS first_id", "first.text_key AS first_key")
+    firsts = firsts.transform(lambda x: written(x, "asked"))
+    same = texts["doc_id"].eqNullSafe(firsts["first_id"]) & (texts["text_key"] == firsts["first_key"])
+    sets = texts.join(firsts, same, "left_semi").select("text").mapInArrow(
         lambda batches: _sets(batches, size), "node bigint, grams array<bigint>"
-    ).dropDuplicates(["node"]).transform(lambda x: written(x, "sets"))
+    ).transform(lambda x: written(x, "sets"))
     # One set may be compared with very many; its copies share that work.
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / HOT_ROWS).cast("int").alias("shares"))
     dealt = pairs.join(shares, "a").selectExpr("a", "b", "cast(pmod(xxhash64(b), shares) AS int) AS share")
     left = sets.withColumnRenamed("node", "a").join(shares, "a").selectExpr("a", "grams AS x", "explode(sequence(0, shares - 1)) AS share")
     right = sets.selectExpr("node AS b", "grams AS y")
     both = dealt.join(right, "b").join(left, ["a", "share"]).withColumn("both", F.size(F.array_intersect("x", "y")))
-    return both.where(f"100 * both >= {percent} * (size(x) + size(y) - both)").select("a", "b")
-
-
-def _neighbours(nodes: DataFrame, terms: DataFrame) -> DataFrame:
-    return terms.selectExpr("node AS a", "explode(array(lead, before)) AS b")
+    # Wholly repeated rows may give a set more than once.
+    return both.where(f"100 * both >= {percent} * (size(x) + size(y) - both)").select("a", "b").distinct()
 
 
-def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None = None, first_pairs=_neighbours) -> DataFrame:
+def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None = None, more_pairs=None) -> DataFrame:
     """doc_id, text_key (xxhash64 of the text), n_shingles, root and component_id of every document.
 
     Two documents are linked if they share at least `percent` of all word n-grams (of `size` words) that
@@ -247,7 +269,7 @@ def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None =
     their own texts. root names the group, null for a document without words; a group without any doc_id
     has a root but no component_id.
 
-    `first_pairs(nodes, terms)` gives the pairs (a, b) to compare first. They only save work: all links
+    `more_pairs(nodes)` gives further pairs (a, b) to compare at first. They only save work: all links
     between the groups that they lead to are looked for afterwards. `marks` computes a column for it from
     the sets of many texts (n-grams and offsets), a list for each text.
     """
@@ -259,14 +281,18 @@ def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None =
     counts = _kind_counts(marked)
     rows = marked.where("chunk IS NULL").drop("chunk", "counts")
     nodes = rows.where("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in ("text_key", "n", *PARITY, "marks")]
+        F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("first"),
+        *[F.min(c).alias(c) for c in ("n", *PARITY, "marks")],
     ).transform(lambda x: written(x, "nodes"))
     terms = (
         texts.select("text").mapInArrow(lambda batches, hot=HOT_ROWS: _prefixes(batches, counts, size, percent, hot), "term bigint, share int, node bigint, at int")
-        .repartition("term", "share").sortWithinPartitions("term", "share", "node")
+        .repartition("term", "share").sortWithinPartitions("term", "share", "at", "node")
         .mapInArrow(_shared, "term bigint, node bigint, at int, lead bigint, before bigint").transform(lambda x: written(x, "terms"))
     )
-    tried = _possible(first_pairs(nodes, terms), nodes, percent).transform(saved)
+    first = terms.selectExpr("node AS a", "explode(array(lead, before)) AS b")
+    if more_pairs:
+        first = first.union(more_pairs(nodes))
+    tried = _possible(first, nodes, percent).transform(saved)
     links = _confirmed(tried, texts, nodes, size, percent).transform(saved)
     roots = connected_components(links).transform(saved)
     rest = _pairs_between_groups(terms, nodes, roots, percent).join(tried, ["a", "b"], "left_anti").transform(saved)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.llm.textbytes import distinct_in_text, lower_ascii, slices, span_hashes, text_buffer, word_spans
+from listingflow.session import written
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -33,6 +34,7 @@ CONTEXT = re.compile(
 )
 #: After "is", plain words go on with the sentence.
 PLAIN = re.compile(r"[^\W\d_](?:[^\W\d_]|['’-](?=\w))*[.!?:)]*")
+LETTERS = re.compile(r"[A-Za-z\x80-\U0010FFFF]+")
 CONTEXT_WORDS = (b"pass", b"pwd", b"secret", b"token", b"api", b"credential", b"bearer")
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -153,14 +155,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     })
 
 
+def _value_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of letters in values after credential words."""
+    found = set()
+    for batch in batches:
+        for part in slices(batch):
+            for i in np.flatnonzero(_may_hold_secrets(part, "text")):
+                for m in CONTEXT.finditer(part.column("text")[int(i)].as_py() or ""):
+                    found.update(lower_ascii(np.frombuffer(w.encode(), np.uint8)).tobytes() for w in LETTERS.findall(m["value"]))
+    yield pa.record_batch({"word": pa.array(found, pa.binary())})
+
+
 def common_words(docs: DataFrame) -> frozenset[str]:
-    """Lower-case words that stand in one of 100,000 documents or more, and in three at least.
+    """Words of values after credential words that ordinary text uses too: in one of 100,000 documents, and in three at least.
 
     So their number depends on the language, not on the size of the corpus.
     """
+    asked = docs.select("text").mapInArrow(_value_words, "word binary").distinct().transform(lambda rows: written(rows, "words"))
     least = max(MIN_DOCUMENTS, docs.count() // DOCUMENTS_A_WORD)
-    counts = docs.select("text").mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return frozenset(bytes(r.word).decode(errors="replace") for r in counts.where(F.col("n") >= least).select("word").collect())
+    counts = docs.select("text").mapInArrow(_count_words, "word binary, n bigint").join(asked, "word", "left_semi")
+    often = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return frozenset(bytes(r.word).decode(errors="replace") for r in often.select("word").collect())
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

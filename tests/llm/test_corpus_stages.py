@@ -96,7 +96,9 @@ def test_plain_prose_holds_no_secrets(spark):
 def test_a_copied_secret_is_no_word(spark):
     value = "qzjxvkwpth"  # made up for the test
     rows = spark.createDataFrame([(i, f"credentials: {value} in copy {i}") for i in range(9)], "doc_id bigint, text string")
-    assert value not in secrets.common_words(rows) and "copy" in secrets.common_words(rows)
+    assert value not in secrets.common_words(rows)
+    told = spark.createDataFrame([(i, f"a copying and the token: copying{i}") for i in range(9)], "doc_id bigint, text string")
+    assert secrets.common_words(told) == {"copying"}
     assert {r.text[:20] for r in secrets.redact_secrets(rows).collect()} == {"credentials: <guess>"}
 
 

@@ -20,9 +20,9 @@ def test_the_forest_alone_finds_nearly_all_copies(spark):
     rows = [(i + 300 * copy, t + " end" * copy) for i, t in enumerate(texts) for copy in (0, 1)]
     found = {}
 
-    def pairs(nodes, terms):
-        found["pairs"] = near_copies.forest_pairs(nodes, terms).selectExpr("least(a, b)", "greatest(a, b)").distinct().count()
-        return near_copies.forest_pairs(nodes, terms)
+    def pairs(nodes):
+        found["pairs"] = near_copies.forest_pairs(nodes).selectExpr("least(a, b)", "greatest(a, b)").distinct().count()
+        return near_copies.forest_pairs(nodes)
 
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     near_copies.similar_sets(table, 5, 80, near_copies.signatures, pairs)
