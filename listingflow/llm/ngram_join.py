@@ -230,34 +230,40 @@ def _pairs_between_groups(terms: DataFrame, nodes: DataFrame, roots: DataFrame,
     return pairs.selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b").distinct()
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    done: set[int] = set()
+def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose full sets overlap enough; each set a stands before those that it is compared with."""
+    x = np.zeros(0, np.uint64)
     for batch in batches:
         for part in slices(batch, limit=SLICE_BYTES):
             terms, at = ngram_sets(part.column("text"), size)
-            nodes = _nodes(terms, at)
-            new = [k for k, node in enumerate(nodes.tolist()) if not (node in done or done.add(node))]
-            grams = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(terms.view(np.int64)))
-            yield pa.record_batch([pa.array(nodes), grams], ["node", "grams"]).take(pa.array(new, pa.int64()))
+            hits = []
+            for k, other in enumerate(part.column("other").to_pylist()):
+                y = terms[at[k]: at[k + 1]]
+                if not other:
+                    x = y.copy()
+                    continue
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                if 100 * both >= percent * (len(x) + len(y) - both):
+                    hits.append(k)
+            yield pa.record_batch([part.column("a"), pa.array(_nodes(terms, at))], ["a", "b"]).take(pa.array(hits, pa.int64()))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets overlap enough. Only the sets in question are moved, of one document each."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    firsts = nodes.join(asked, "node", "left_semi").selectExpr("first.doc_id AS first_id", "first.text_key AS first_key")
-    firsts = firsts.transform(lambda x: written(x, "asked"))
-    same = texts["doc_id"].eqNullSafe(firsts["first_id"]) & (texts["text_key"] == firsts["first_key"])
-    sets = texts.join(firsts, same, "left_semi").select("text").mapInArrow(
-        lambda batches: _sets(batches, size), "node bigint, grams array<bigint>"
-    ).transform(lambda x: written(x, "sets"))
-    # One set may be compared with very many; its copies share that work.
+    """The pairs whose full sets overlap enough.
+
+    Only the texts in question are moved, of one document for each set, and straight to where they are
+    compared. A set that is compared with very many others is sent to several tasks.
+    """
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / HOT_ROWS).cast("int").alias("shares"))
-    dealt = pairs.join(shares, "a").selectExpr("a", "b", "cast(pmod(xxhash64(b), shares) AS int) AS share")
-    left = sets.withColumnRenamed("node", "a").join(shares, "a").selectExpr("a", "grams AS x", "explode(sequence(0, shares - 1)) AS share")
-    right = sets.selectExpr("node AS b", "grams AS y")
-    both = dealt.join(right, "b").join(left, ["a", "share"]).withColumn("both", F.size(F.array_intersect("x", "y")))
-    # Wholly repeated rows may give a set more than once.
-    return both.where(f"100 * both >= {percent} * (size(x) + size(y) - both)").select("a", "b").distinct()
+    others = pairs.join(shares, "a").selectExpr("b AS node", "a", "cast(pmod(xxhash64(b), shares) AS int) AS share", "true AS other")
+    firsts = shares.selectExpr("a AS node", "a", "explode(sequence(0, shares - 1)) AS share", "false AS other")
+    asked = others.union(firsts).join(nodes.select("node", "first"), "node").select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"), "a", "share", "other"
+    ).transform(lambda x: written(x, "asked"))
+    same = texts["doc_id"].eqNullSafe(asked["first_id"]) & (texts["text_key"] == asked["first_key"])
+    sent = texts.join(asked, same).select("a", "share", "other", "text").repartition("a", "share")
+    compared = sent.sortWithinPartitions("a", "share", "other").mapInArrow(lambda batches: _compared(batches, size, percent), "a bigint, b bigint")
+    return compared.distinct()  # wholly repeated rows give a pair more than once
 
 
 def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None = None, more_pairs=None) -> DataFrame:
