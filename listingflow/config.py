@@ -83,8 +83,9 @@ NUMERIC_JSON_COLUMNS: tuple[str, ...] = (
     "seller_id",
 )
 
-# Whole values that never count as a usable field value.
-UNUSABLE_TEXT: tuple[str, ...] = ("", "None", "null", "false", "{}", "[]")
+# Whole values that never count as a usable field value, and those that don't in the embedded JSON only.
+UNUSABLE_TEXT: tuple[str, ...] = ("", "None", "null")
+UNUSABLE_JSON: tuple[str, ...] = ("false", "{}", "[]")
 
 # Whole values that the loader turns into null.
 NULL_PLACEHOLDERS: tuple[str, ...] = ("None", "nan")

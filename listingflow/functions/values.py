@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listingflow.config import NULL_PLACEHOLDERS, UNUSABLE_TEXT
+from listingflow.config import NULL_PLACEHOLDERS, UNUSABLE_JSON, UNUSABLE_TEXT
 
 
-def is_usable(v: Column) -> Column:
-    """True when a candidate value counts: not null and not one of the empty placeholders."""
-    return v.isNotNull() & ~v.isin(*UNUSABLE_TEXT)
+def is_usable(v: Column, from_json: bool = False) -> Column:
+    """True when a candidate value counts: not null and not one of the empty placeholders.
+
+    Raw JSON may also be false, an empty object or an empty list, which don't count.
+    """
+    return v.isNotNull() & ~v.isin(*UNUSABLE_TEXT, *(UNUSABLE_JSON if from_json else ()))
 
 
 def is_zero_number(v: Column) -> Column:

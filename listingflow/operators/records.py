@@ -108,8 +108,8 @@ def rejected_listings(attached: DataFrame, link_col: str = "ad_url") -> DataFram
     )
 
 
-def _usable(v: Column, numeric: bool) -> Column:
-    ok = is_usable(v)
+def _usable(v: Column, from_json: bool = False, numeric: bool = False) -> Column:
+    ok = is_usable(v, from_json)
     if numeric:
         ok = ok & ~is_zero_number(v)
     return F.when(ok, v)
@@ -118,8 +118,8 @@ def _usable(v: Column, numeric: bool) -> Column:
 def coalesce_sources(attached: DataFrame, columns: Sequence[str] = OUTPUT_COLUMNS) -> DataFrame:
     """Per output column, the first usable value of JSON, then card, then sections.
 
-    Unusable are null, '', 'None', 'null', 'false', JSON false, '{}', '[]' and zero in a numeric
-    JSON field (quoted or not). Values are never reformatted. Other columns pass through.
+    Unusable are null, '', 'None', 'null', and in the JSON also false, an empty object or list and zero in
+    a numeric field (quoted or not). Values are never reformatted. Other columns pass through.
     """
     json_cols = {c[3:] for c in attached.columns if c.startswith("_j_")}
     card_cols = set(CARD_COLUMNS) & set(attached.columns)
@@ -128,13 +128,13 @@ def coalesce_sources(attached: DataFrame, columns: Sequence[str] = OUTPUT_COLUMN
         candidates = []
         if c in json_cols:
             raw = F.col("_j_" + c)
-            val = _usable(raw, c in NUMERIC_JSON_COLUMNS)
+            val = _usable(raw, True, c in NUMERIC_JSON_COLUMNS)
             if c == "seller_isDealer":
                 val = F.when(val == "true", F.lit("True")).otherwise(val)
             candidates.append(val)
         if c in card_cols:
-            candidates.append(_usable(F.col(c), False))
-        candidates.append(_usable(F.try_element_at(F.col("_fields"), F.lit(c)), False))
+            candidates.append(_usable(F.col(c)))
+        candidates.append(_usable(F.try_element_at(F.col("_fields"), F.lit(c))))
         exprs[c] = F.coalesce(*candidates)
     return attached.withColumns(exprs)
 

@@ -91,6 +91,20 @@ def load_batch(records: DataFrame, target: str) -> LoadResult:
     return LoadResult(batch, written)
 
 
+def append_missing(batch: DataFrame, target: str) -> int:
+    """Append the rows of ``batch`` that a stopped append of the same batch left out; returns the rows written.
+
+    Rows are told apart by record_id, ad_url and date_scraped, which no two rows of a day's batch share.
+    """
+    keys = ("record_id", "ad_url", "date_scraped")
+    stored = batch.sparkSession.read.parquet(target).select(*[F.col(c).alias(f"_{c}") for c in keys])
+    days = [r[0] for r in batch.select("date_scraped").distinct().limit(2).collect()]
+    if len(days) == 1:
+        stored = stored.where(F.col("_date_scraped").eqNullSafe(days[0]))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
+    return append_table(batch.join(stored, same, "left_anti").checkpoint(eager=True), target)
+
+
 def load_new(records: DataFrame, history: DataFrame, target: str) -> LoadResult:
     """Drop records whose id is stored, clean the rest and append them, repeats included."""
     cleaned = R.normalize_strings(as_listing_strings(records))
@@ -115,8 +129,10 @@ def new_adverts_today(
 
     def json_first(json_col: str, card_col: str, numeric: bool) -> Column:
         j = F.col(json_col)
-        usable = is_usable(j) & ~is_zero_number(j) if numeric else is_usable(j)
-        return F.when(usable, j).otherwise(F.col(card_col))
+        usable = is_usable(j, from_json=True)
+        if numeric:
+            usable = usable & ~is_zero_number(j)
+        return F.when(usable, j).otherwise(F.nullif(F.col(card_col), F.lit("")))
 
     rows = ok.select(
         F.col("_j_record_id").alias("record_id"),

@@ -1,12 +1,13 @@
 """Runs that write: the daily run, loading a day's records, and run metrics.
 
-A run writes only into the paths it is given: the history table it appends to and a run folder
-for its side outputs (plan, overflow, rejects, metrics). It never deletes anything, so a stopped
-run is simply run again: records whose id reached the history are skipped by the anti-joins.
+A run writes only into the paths it is given: the history table it changes and a run folder for its
+stages (plan, overflow, rejects, metrics and others). It never deletes anything, so a stopped run is simply
+run again with the same paths.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from listingflow.operators import taxonomy as T
 from listingflow.plans import listings as L
 from listingflow.session import run_folder, written
 from listingflow.sources.tables import read_table, spread
+from listingflow.sources.versions import DatedHistory, finished
 
 
 @dataclass
@@ -96,36 +98,51 @@ def daily_run(
     """The whole day: plan searches, build records from the fetched pages, append new ones to
     ``target``, and write plan, overflow, rejects and metrics under ``out_dir``.
 
-    The attached cards are checkpointed once, so records and rejects come from one parse of the
-    pages, and the batch is materialised before the append. ``sample_only`` tries the run out on the
-    one model that ``sample_plan`` picks: only its searches are planned and only their pages are read.
+    Each stage is written once, so records and rejects come from one parse of the pages. A run that was
+    stopped is repeated with the same ``out_dir``: it goes on after the last finished stage and ends with
+    the same tables. ``sample_only`` tries the run out on the one model that ``sample_plan`` picks: only
+    its searches are planned and only their pages are read.
     """
     taxonomy = read_table(spark, tables_dir, "taxonomy")
     inventory = read_table(spark, tables_dir, "inventory")
     list_pages = spread(read_table(spark, tables_dir, "list_pages"))
     detail_pages = spread(read_table(spark, tables_dir, "detail_pages"))
     fetch_log = read_table(spark, tables_dir, "fetch_log")
-    history = spark.read.parquet(target)
 
-    limits = T.limits_from_taxonomy(taxonomy, cfg).checkpoint(eager=True)
-    if sample_only:
-        limits = limits.join(S.sample_plan(limits, inventory, cfg), ["make", "model"], "left_semi").checkpoint(eager=True)
-    leaves = S.split_searches(S.filter_inventory(inventory, limits), cfg)
-    leaves = leaves.checkpoint(eager=True)
-    S.plan_urls(leaves, limits, cfg).write.parquet(out_dir + "/plan")
-    S.overflow_report(leaves, cfg).write.parquet(out_dir + "/overflow")
+    def stage(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        return finished(spark, out_dir, name, rows)
+
+    def chosen_limits() -> DataFrame:
+        limits = T.limits_from_taxonomy(taxonomy, cfg)
+        return limits.join(S.sample_plan(limits, inventory, cfg), ["make", "model"], "left_semi") if sample_only else limits
+
+    limits = stage("limits", chosen_limits)
+    leaves = stage("searches", lambda: S.split_searches(S.filter_inventory(inventory, limits), cfg))
+    planned = stage("plan", lambda: S.plan_urls(leaves, limits, cfg))
+    stage("overflow", lambda: S.overflow_report(leaves, cfg))
     if sample_only:
-        planned = spark.read.parquet(out_dir + "/plan")
         list_pages = list_pages.join(planned, list_pages["search_url"] == planned["url"], "left_semi")
 
-    attached = L.attached_new_cards(list_pages, detail_pages, history, cfg).checkpoint(eager=True)
-    # Materialised before the append, which changes the history these records were checked against.
-    records = L.records_from_attached(attached, history, cfg).checkpoint(eager=True)
-    rejected_listings(attached).write.parquet(out_dir + "/rejects")
-    cards = P.kept_cards(list_pages, cfg)
-    metrics_table(taxonomy, limits, list_pages, cards, fetch_log, records, cfg).write.parquet(out_dir + "/metrics")
-    loaded = L.load_batch(records, target)
-    return DailyRun(loaded.appended, loaded.rows_written, out_dir)
+    # Written before anything is appended, which changes the history that the cards were checked against.
+    history = spark.read.parquet(target)
+    attached = stage("attached", lambda: L.attached_new_cards(list_pages, detail_pages, history, cfg))
+    records = stage("records", lambda: L.records_from_attached(attached, history, cfg))
+    stage("rejects", lambda: rejected_listings(attached))
+    stage("metrics", lambda: metrics_table(taxonomy, limits, list_pages, P.kept_cards(list_pages, cfg), fetch_log, records, cfg))
+    batch = stage("batch", lambda: L.batch_rows(records))
+    stage("loaded", lambda: spark.createDataFrame([(L.append_missing(batch, target),)], "rows_written long"))
+    return DailyRun(batch, batch.count(), out_dir)
+
+
+def redo_day(history: DatedHistory, list_pages: DataFrame, detail_pages: DataFrame, cfg: SiteConfig = DEFAULT) -> tuple[int, int]:
+    """Load the run date again from its kept pages, in place of what the history holds of that day.
+
+    An advert that no other day holds is new again. Returns the rows removed and written. Doing it twice,
+    or again after a stop, gives the same history; other days' files aren't touched.
+    """
+    day = cfg.run_date.isoformat()
+    records = L.build_listings(list_pages, detail_pages, history.read(without=day), cfg).records
+    return history.replace_day(day, L.batch_rows(records))
 
 
 def typed_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,18 +157,13 @@ def typed_history(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(out_dir + "/typed")
 
 
-def refresh_history(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, cfg: SiteConfig = DEFAULT
-) -> DataFrame:
-    """Write the refreshed history and a log of price changes under ``out_dir``; return the history.
+def refresh_history(history: DatedHistory, list_pages: DataFrame, cfg: SiteConfig = DEFAULT) -> int:
+    """Replace the history by one with the prices and mileages that today's cards show; returns its rows.
 
-    The refreshed table is a new version beside the old one, which stays whole if the run stops;
-    readers move to it once it is there. ``out_dir`` is as for ``typed_history``.
+    The new version's report ``price_changes`` lists each changed price. A stopped run leaves the old
+    version in place, and refreshing twice equals refreshing once.
     """
-    out_dir = out_dir or run_folder(spark, "refresh_history")
-    history = read_table(spark, tables_dir, "stored_listings")
-    cards = P.card_summaries(spread(read_table(spark, tables_dir, "list_pages")), cfg, keep=("fetched_at",))
+    cards = P.card_summaries(list_pages, cfg, keep=("fetched_at",))
     latest = written(H.latest_card_values(cards), "latest_cards")
-    H.price_changes(history, latest).write.parquet(out_dir + "/price_changes")
-    H.refresh_history(history, latest).write.parquet(out_dir + "/history")
-    return spark.read.parquet(out_dir + "/history")
+    stored = history.read()
+    return history.replace(H.refresh_history(stored, latest), price_changes=H.price_changes(stored, latest))

@@ -170,12 +170,15 @@ def test_reject_reasons(spark):
 
 
 def test_usable_value_rules(spark):
-    rows = [("0", "7", "x"), ("", "0", "y"), (None, None, "None"), ("null", "false", "z")]
+    rows = [
+        ("0", "7", "x"), ("", "0", "y"), (None, None, "None"), ("null", "false", "z"), ("false", None, "false"),
+        ("{}", "", "[]"), ("[]", "null", None), ("'0'", "5", None),
+    ]
     df = spark.createDataFrame(rows, "_j_price string, price string, _x string").withColumn(
         "_fields", F.create_map(F.lit("price"), F.col("_x"))
     )
     out = [r.price for r in R.coalesce_sources(df, columns=("price",)).collect()]
-    assert out == ["7", "0", None, "z"]
+    assert out == ["7", "0", None, "false", "false", "[]", None, "'0'"]
 
 
 class _TextNodes(HTMLParser):
@@ -222,3 +225,14 @@ def test_long_texts_without_a_closing_bracket_keep_their_words(spark, start):
     text = start + "word " * 20_000
     out = spark.createDataFrame([(text,)], "t string").select(H.spaced_text_of(F.col("t"))).first()[0]
     assert out.count("word") == 20_000
+
+
+def test_adverts_of_today_without_a_price_on_the_card(spark):
+    card = '<article data-guid="{g}" data-make="Card" data-price="{p}"><a class="ListItem_title__ndA4s" href="/offers/{g}"><h2> T&amp;x </h2></a></article>'
+    page = "".join(card.format(g=g, p=p) for g, p in (("a", ""), ("b", "9"), ("c", "8"), ("old", "7")))
+    script = '<script id="__NEXT_DATA__" type="application/json">{{"props":{{"pageProps":{{"listingDetails":{{"id":"{g}","prices":{{"public":{{"priceRaw":{p}}}}}}}}}}}}}</script>'
+    details = _detail_pages(spark, [(f"{BASE}/offers/{g}", script.format(g="id-" + g, p=p)) for g, p in (("a", 0), ("b", 0), ("c", 5), ("old", 1))])
+    found = L.new_adverts_today(_list_pages(spark, [page]), details, spark.createDataFrame([("old",)], "record_id string"))
+    assert {(r.record_id, r.ad_title, r.make_orig, r.price) for r in found.collect()} == {
+        ("id-a", "T&x", "Card", None), ("id-b", "T&x", "Card", "9"), ("id-c", "T&x", "Card", "5"),
+    }

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from listingflow.plans import listings as L
 from listingflow.plans import runs
 from listingflow.sources.tables import read_table
+from listingflow.sources.versions import DatedHistory
 
 
 def _run(spark, data_root, folder, **options):
@@ -29,3 +34,45 @@ def test_run_appends_each_new_advert_once_and_its_sample_only_one_model(spark, d
     assert (few["makes"], few["models"]) == (1, 1)
     assert few["cards_seen"] < totals["cards_seen"]
     assert {r.record_id for r in sample.appended.collect()} <= set(ids)
+
+
+def test_a_stopped_run_goes_on_with_the_same_folders(spark, data_root, scratch, monkeypatch):
+    whole, totals = _run(spark, data_root, scratch + "/whole")
+    tables, target = os.path.join(data_root, "sf0.001"), scratch + "/history"
+    read_table(spark, tables, "stored_listings").write.parquet(target)
+    before = spark.read.parquet(target).count()
+
+    def stopped(*args):
+        raise RuntimeError("stopped for the test")
+
+    def half_appended(batch, path):
+        L.append_table(batch.limit(3), path)
+        stopped()
+
+    for part, broken in ((runs.S, "overflow_report"), (runs, "rejected_listings"), (runs.L, "append_missing")):
+        with monkeypatch.context() as patch:
+            patch.setattr(part, broken, half_appended if broken == "append_missing" else stopped)
+            with pytest.raises(RuntimeError):
+                runs.daily_run(spark, tables, target, scratch + "/out")
+    for _ in range(2):
+        run = runs.daily_run(spark, tables, target, scratch + "/out")
+        assert sorted(run.appended.collect(), key=repr) == sorted(whole.appended.collect(), key=repr)
+        assert spark.read.parquet(target).count() == before + whole.rows_written
+    assert {r.metric: r.value for r in spark.read.parquet(run.out_dir + "/metrics").collect()} == totals
+
+
+def test_a_faulty_day_is_done_again(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    pages = [read_table(spark, tables, name) for name in ("list_pages", "detail_pages")]
+    stored = read_table(spark, tables, "stored_listings")
+    day = "2026-12-14"
+    others = stored.where(f"NOT date_scraped <=> '{day}'")
+    want = sorted([*others.collect(), *L.batch_rows(L.build_listings(*pages, others).records).collect()], key=repr)
+    history = DatedHistory(spark, scratch + "/dated")
+    history.append(stored)
+    history.append(L.batch_rows(L.build_listings(*pages, stored).records).withColumn("price", F.lit(None)))
+    removed = history.read(since=day).count()
+    again = len(want) - others.count()
+    for gone in (removed, again):
+        assert runs.redo_day(history, *pages) == (gone, again)
+        assert sorted(history.read().collect(), key=repr) == want
