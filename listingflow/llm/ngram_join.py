@@ -175,9 +175,9 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(runs(held, lead, True)[0])
 
 
-def _may_overlap(percent: int) -> str:
+def _may_overlap(percent: int, parity: list[str] = PARITY) -> str:
     """Whether the parts of a and b, sets of n_a and n_b n-grams, differ in no more places than the sets may."""
-    apart = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in PARITY)
+    apart = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in parity)
     return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) AND {100 + percent} * ({apart}) <= {100 - percent} * (n_a + n_b)"
 
 
@@ -193,41 +193,38 @@ def _pairs_between_groups(terms: DataFrame, nodes: DataFrame, roots: DataFrame,
     """Pairs (a, b) of nodes in different groups that may overlap by `percent`; none that do are missing.
 
     Groups are paired before their sets are, so the sets of one group never meet. What stands behind a
-    shared n-gram in both sets must be enough for the overlap (at is its place, rest what stands behind).
-    A group of one set is compared as that set from the start.
+    shared n-gram in both sets must be enough for the overlap (rest is how much stands there), and their
+    first parities must allow for it. A group with one set for the n-gram is compared as that set from the start.
     """
-    known = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "n", *PARITY)
-    rows = terms.select("term", "node", "at").join(known.select("node", "root"), "node")
+    parity = ["parity", "parity_"]
+    of_node = nodes.select("node", "n", *[F.expr(f"{p} ^ {q} ^ {r} ^ {s}").alias(c) for c, (p, q, r, s) in zip(parity, (PARITY[:4], PARITY[4:]))])
+    rows = terms.select("term", "node", "at").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rows.groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("term")
-    rows = rows.join(mixed, "term", "left_semi").join(known.drop("root"), "node").transform(lambda x: written(x, "mixed"))
+    rows = rows.join(mixed, "term", "left_semi").join(of_node, "node").withColumn("rest", F.col("n") - F.col("at")).drop("at")
+    rows = rows.transform(lambda x: written(x, "mixed"))
     groups = rows.groupBy("term", "root").agg(
-        F.count("*").alias("sets"), F.max(F.col("n") - F.col("at")).alias("rest"), F.min("n").alias("n"), F.max("n").alias("most"),
-        *[F.min(c).alias(c) for c in PARITY],
+        F.count("*").alias("sets"), F.max("rest").alias("rest"), F.max("n").alias("most"), *[F.min(c).alias(c) for c in ("node", "n", *parity)]
     )
+    crowded = rows.join(roots.select("root").distinct(), "root", "left_semi")  # only these have several sets
 
-    def named(table: DataFrame, x: str) -> DataFrame:
-        return table.select("term", *[F.col(c).alias(f"{c}_{x}") for c in table.columns if c != "term"])
-
-    def joined(left: DataFrame, right: DataFrame, on: list[str], where: str) -> DataFrame:
-        right = right.select(*[F.col(c).alias(f"_{c}") if c in on else c for c in right.columns])
-        keys = " AND ".join(f"{c} = _{c}" for c in on)
-        return left.join(right, F.expr(f"{keys} AND {where}")).drop(*[f"_{c}" for c in on])
-
-    def behind(x: str, y: str) -> str:
-        return f"{100 + percent} * least({x}, {y}) >= {percent} * (n_a + n_b)"
-
-    sizes = f"100 * most_b >= {percent} * n_a AND 100 * most_a >= {percent} * n_b"
-    similar = _may_overlap(percent)
-    pairs = joined(
-        named(groups, "a"), named(groups, "b"), ["term"],
-        f"root_a < root_b AND {sizes} AND {behind('rest_a', 'rest_b')} AND (sets_a > 1 OR sets_b > 1 OR {similar})",
+    similar = f"(sets_a > 1 OR sets_b > 1 OR {_may_overlap(percent, parity)})"
+    fits = (
+        f"100 * most_b >= {percent} * n_a AND 100 * most_a >= {percent} * n_b"
+        f" AND {100 + percent} * least(rest_a, rest_b) >= {percent} * (n_a + n_b) AND {similar}"
     )
-    of_a, of_b = (named(rows, x) for x in "ab")
-    pairs = pairs.select("term", "root_a", *[c for c in pairs.columns if c.endswith("_b")])
-    pairs = joined(pairs, of_a, ["term", "root_a"], f"(sets_b > 1 OR {similar}) AND {behind('n_a - at_a', 'rest_b')}")
-    pairs = pairs.select("term", "root_b", *[c for c in of_a.columns if c not in ("term", "root_a")])
-    pairs = joined(pairs, of_b, ["term", "root_b"], f"{similar} AND {behind('n_a - at_a', 'n_b - at_b')}")
-    return pairs.selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b").distinct()
+
+    def named(x: str) -> list:
+        return [F.col(c).alias(f"{c}_{x}") for c in groups.columns if c != "term"]
+
+    left, right = groups.select("term", *named("a")), groups.select(F.col("term").alias("_term"), *named("b"))
+    pairs = left.join(right, F.expr(f"term = _term AND root_a < root_b AND {fits}")).drop("_term")
+    for x in "ab":  # a group of several sets gives way to each of them
+        each = crowded.withColumns({"sets": F.lit(1), "most": F.col("n")}).select(F.col("term").alias("_term"), *named(x))
+        each = each.withColumnRenamed(f"root_{x}", "_root")
+        several = pairs.where(f"sets_{x} > 1").drop(*[f"{c}_{x}" for c in groups.columns if c not in ("term", "root")])
+        several = several.join(each, F.expr(f"term = _term AND root_{x} = _root AND {fits}")).select(*pairs.columns)
+        pairs = pairs.where(f"sets_{x} = 1").union(several)
+    return _possible(pairs.selectExpr("node_a AS a", "node_b AS b"), nodes, percent)
 
 
 def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
