@@ -17,6 +17,7 @@ from listingflow.functions import html as H
 from listingflow.functions.values import is_usable, is_zero_number, null_placeholders, spread_nulls
 from listingflow.operators import details as D
 from listingflow.session import written
+from listingflow.sources.kept_pages import KeptPages
 
 CARD_COLUMNS = ("ad_title", "make_orig", "model_orig", "price", "mileage", "kw", "hp", "ad_url")
 STAMP_COLUMNS = ("date_scraped", "source", "mileage_unit", "currency")
@@ -83,7 +84,7 @@ def detail_facts(detail_pages: DataFrame) -> DataFrame:
     return parsed.withColumns(extra).drop("_json", "_ld", "_v", "_prices", "_loc", "_seller", "_images")
 
 
-def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "ad_url") -> DataFrame:
+def attach_details(cards: DataFrame, detail_pages: DataFrame | KeptPages, link_col: str = "ad_url") -> DataFrame:
     """Cards left-joined to the facts of their detail page (see ``detail_facts``) plus ``status``
     (bad_card, fetch_failed or ok) and ``reason``, why the card yields no record: also no_json or bad_json.
 
@@ -91,11 +92,15 @@ def attach_details(cards: DataFrame, detail_pages: DataFrame, link_col: str = "a
     twice, so they are computed once and written to the run's folder. Pages are first
     semi-joined to the distinct links of the given cards, so pages of adverts already dropped are
     never parsed; the parsing then runs where the pages are, and only the small extracted facts
-    are joined back to the cards.
+    are joined back to the cards. Where the links are too many to broadcast, a table of pages is moved
+    for the semi-join; ``KeptPages`` are not.
     """
     cards = written(cards, "cards")
     links = cards.where(F.col(link_col).isNotNull()).select(F.col(link_col).alias("_link")).distinct()
-    pages = detail_pages.join(links, detail_pages["url"] == links["_link"], "left_semi")
+    if isinstance(detail_pages, KeptPages):
+        pages = detail_pages.linked(links)
+    else:
+        pages = detail_pages.join(links, detail_pages["url"] == links["_link"], "left_semi")
     facts = detail_facts(pages)
     joined = cards.join(facts, spread_nulls(cards[link_col], "page_id", "pos") == facts["url"], "left")
     return joined.withColumn("status", page_status(F.col(link_col))).withColumn("reason", reject_reason())

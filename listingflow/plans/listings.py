@@ -16,6 +16,7 @@ from listingflow.config import DEFAULT, SiteConfig
 from listingflow.functions.values import is_usable, is_zero_number, spread_nulls
 from listingflow.operators import pages as P
 from listingflow.operators import records as R
+from listingflow.sources.kept_pages import KeptPages
 from listingflow.sources.sinks import append_table, as_listing_strings
 
 ARRIVAL = ("search_ord", "page", "pos", "page_id")
@@ -39,7 +40,7 @@ class LoadResult:
 
 
 def attached_new_cards(
-    list_pages: DataFrame, detail_pages: DataFrame, history: DataFrame, cfg: SiteConfig = DEFAULT,
+    list_pages: DataFrame, detail_pages: DataFrame | KeptPages, history: DataFrame, cfg: SiteConfig = DEFAULT,
     truncate: bool = True,
 ) -> DataFrame:
     """New cards of the day joined to their detail pages (see ``records.attach_details``).
@@ -67,7 +68,7 @@ def records_from_attached(attached: DataFrame, history: DataFrame, cfg: SiteConf
 
 
 def build_listings(
-    list_pages: DataFrame, detail_pages: DataFrame, history: DataFrame, cfg: SiteConfig = DEFAULT
+    list_pages: DataFrame, detail_pages: DataFrame | KeptPages, history: DataFrame, cfg: SiteConfig = DEFAULT
 ) -> BuildResult:
     """Pages of one day to records of adverts not yet stored, plus rejects with reasons."""
     attached = attached_new_cards(list_pages, detail_pages, history, cfg)
@@ -116,7 +117,7 @@ def load_new(records: DataFrame, history: DataFrame, target: str) -> LoadResult:
 
 
 def new_adverts_today(
-    list_pages: DataFrame, detail_pages: DataFrame, history: DataFrame, cfg: SiteConfig = DEFAULT
+    list_pages: DataFrame, detail_pages: DataFrame | KeptPages, history: DataFrame, cfg: SiteConfig = DEFAULT
 ) -> DataFrame:
     """Adverts on today's list pages that are not stored yet, from card and JSON only.
 

@@ -2,8 +2,8 @@
 
 The day's new cards are computed once from the static list pages and history and written to the
 run folder. Each micro-batch of detail pages is joined to those cards, turned into records, checked
-against the ids in the history as it stands (including those of earlier batches) and appended. A
-replayed batch finds its own ids already stored, so an advert is never appended twice.
+against the ids in the history as it stands (including those of earlier batches) and appended. An index of
+these ids spares the batch from reading them all. A replayed batch finds its own ids already stored, so an advert is never appended twice.
 
 What became of each card is appended to an outcomes folder. Rejects are read from there, so a
 replayed batch doesn't reject a card twice, and a card whose page never came is rejected as well.
@@ -19,6 +19,7 @@ from listingflow.config import DEFAULT, SiteConfig
 from listingflow.operators import pages as P
 from listingflow.operators import records as R
 from listingflow.plans import listings as L
+from listingflow.sources.id_index import IdIndex
 from listingflow.sources.sinks import append_table
 
 
@@ -29,16 +30,20 @@ def prepare_new_cards(list_pages: DataFrame, history: DataFrame, cards_dir: str,
 
 def start_listing_ingest(
     spark: SparkSession, detail_stream: DataFrame, cards_dir: str, target: str, outcomes_dir: str,
-    checkpoint_dir: str, cfg: SiteConfig = DEFAULT, available_now: bool = True,
+    checkpoint_dir: str, index_dir: str, cfg: SiteConfig = DEFAULT, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start appending records to ``target`` as detail pages (url, html) arrive."""
+    """Start appending records to ``target`` as detail pages (url, html) arrive.
+
+    ``index_dir`` holds the index of the history's ids (see ``IdIndex``), which is built if it is missing.
+    """
+    index = IdIndex(spark, target, index_dir)
     cards = spark.read.parquet(cards_dir).where(F.col("ad_url").isNotNull())
 
     def per_batch(pages: DataFrame, batch_id: int) -> None:
-        history = spark.read.parquet(target)
         arrived = pages.select("url", "html").checkpoint(eager=True)
         mine = cards.join(arrived.select(F.col("url").alias("_u")), cards["ad_url"] == F.col("_u"), "left_semi")
         attached = R.attach_details(mine, arrived).checkpoint(eager=True)
+        history = index.likely(attached.select(F.col("_j_record_id").alias("record_id")))
         batch = L.batch_rows(L.records_from_attached(attached, history, cfg)).checkpoint(eager=True)
         append_table(batch, target)
         attached.select("page_id", "pos", "reason").write.mode("append").parquet(outcomes_dir)

@@ -74,7 +74,8 @@ def test_ingest_in_batches_with_a_replay_equals_the_daily_load(spark, tables, sc
 
     def run(checkpoint):
         stream = spark.readStream.schema(details.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        ingest.start_listing_ingest(spark, stream, cards, target, seen, os.path.join(scratch, checkpoint)).awaitTermination()
+        checkpoint, ids = os.path.join(scratch, checkpoint), os.path.join(scratch, "ids")
+        ingest.start_listing_ingest(spark, stream, cards, target, seen, checkpoint, ids).awaitTermination()
 
     run("first")
     run("replay")  # a new checkpoint delivers every page again
