@@ -117,6 +117,17 @@ def search_urls(limits: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     return limits.select("make", "model", url.alias("url"))
 
 
+def on_market(inventory: DataFrame) -> DataFrame:
+    """Stock rows that meet the site's fixed filters: price, country, cars only, new or used, undamaged."""
+    return inventory.where(
+        (F.col("price") >= MIN_PRICE)
+        & F.col("country").isin(*COUNTRIES)
+        & (F.col("kind") == KIND)
+        & F.col("state").isin(*STATES)
+        & (F.col("damaged") == F.lit(False))
+    )
+
+
 def filter_inventory(inventory: DataFrame, limits: DataFrame) -> DataFrame:
     """Stock rows a planned search can return: listed pair, year limit, price, country, cars
     only, new or used, undamaged. A null in any tested column fails; repeated rows all stay.
@@ -125,14 +136,7 @@ def filter_inventory(inventory: DataFrame, limits: DataFrame) -> DataFrame:
     filtered without a shuffle even when one make holds a large share of it.
     """
     lim = limits.select(F.col("make").alias("_lm"), F.col("model").alias("_lmo"), F.col("year_to").alias("_yt"))
-    stock = inventory.where(
-        (F.col("price") >= MIN_PRICE)
-        & F.col("country").isin(*COUNTRIES)
-        & (F.col("kind") == KIND)
-        & F.col("state").isin(*STATES)
-        & (F.col("damaged") == F.lit(False))
-        & F.col("reg_year").isNotNull()
-    )
+    stock = on_market(inventory).where(F.col("reg_year").isNotNull())
     cond = (
         (F.lower(stock["make"]) == lim["_lm"]) & (F.lower(stock["model"]) == lim["_lmo"])
         & (stock["reg_year"] <= lim["_yt"])
@@ -268,13 +272,10 @@ def sample_plan(limits: DataFrame, inventory: DataFrame, cfg: SiteConfig = DEFAU
     )
 
 
-def newest_per_search(leaves: DataFrame, filtered: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """The ``cap`` newest adverts of every leaf, by listed_at descending then id ascending.
+def found_by_searches(leaves: DataFrame, filtered: DataFrame) -> DataFrame:
+    """Every advert that a leaf search returns, beside the leaf's node key.
 
-    Each advert carries its node key at every level and meets at most one leaf (leaves are
-    disjoint). Ranking is two-phase so that a huge leaf never lands in one task: adverts are
-    first ranked within hash buckets of their leaf, the top ``cap`` of each bucket kept, then
-    those candidates are ranked per leaf. The result is exact.
+    Each advert carries its node key at every level and meets at most one leaf (leaves are disjoint).
     """
     adverts = filtered.select(
         "id", F.lower("make").alias("make"), F.lower("model").alias("model"), "reg_year", "body", "gear",
@@ -296,7 +297,21 @@ def newest_per_search(leaves: DataFrame, filtered: DataFrame, cfg: SiteConfig =
     for c in NODE_KEYS:
         term = nodes[c].eqNullSafe(lv["_l_" + c])
         cond = term if cond is None else cond & term
-    matched = nodes.join(lv, cond, "inner").select(*NODE_KEYS, "id", "listed_at")
+    return nodes.join(lv, cond, "inner").select(*NODE_KEYS, "id", "listed_at")
+
+
+def newest_per_search(leaves: DataFrame, filtered: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """The ``cap`` newest adverts of every leaf, by listed_at descending then id ascending."""
+    return newest_found(found_by_searches(leaves, filtered), cfg)
+
+
+def newest_found(matched: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """The ``cap`` newest of the adverts that each search finds.
+
+    Ranking is two-phase so that a huge leaf never lands in one task: adverts are first ranked within hash
+    buckets of their leaf, the top ``cap`` of each bucket kept, then those candidates are ranked per leaf. The
+    result is exact.
+    """
     order = [F.col("listed_at").desc(), F.col("id").asc()]
     bucket = F.pmod(F.xxhash64("id"), F.lit(TOPK_BUCKETS))
     w1 = Window.partitionBy(*NODE_KEYS, bucket).orderBy(*order)
@@ -306,6 +321,41 @@ def newest_per_search(leaves: DataFrame, filtered: DataFrame, cfg: SiteConfig =
     return ranked.select(*NODE_KEYS, "id", F.col("rank").cast("int"))
 
 
+def missed_stock(
+    inventory: DataFrame, taxonomy: DataFrame, limits: DataFrame, leaves: DataFrame, cfg: SiteConfig = DEFAULT
+) -> DataFrame:
+    """(id, make, model, price, reason): market adverts that the search plan can't reach, each once.
+
+    The reason is the first that holds: skipped (the taxonomy says 'No' to the model), unlisted (no search for the
+    model), year (unknown or above the limit), no_search (lost in a split, or the model is too large to split)
+    or over_cap (not among the newest that its search shows).
+    """
+    adverts = on_market(inventory).select("id", "make", "model", "price", "reg_year").distinct()
+    pairs = limits.select("make", "model", "year_to", F.lit(False).alias("_no")).unionByName(
+        taxonomy.where(F.col("scrape_setting") == "No").select(
+            F.lower("make").alias("make"), F.lower("model").alias("model"),
+            F.lit(None).cast("int").alias("year_to"), F.lit(True).alias("_no"),
+        )
+    ).groupBy(F.col("make").alias("_make"), F.col("model").alias("_model")).agg(
+        F.max("year_to").alias("_year_to"), F.bool_or("_no").alias("_no")
+    )
+    found = written(found_by_searches(leaves, filter_inventory(inventory, limits)), "found")
+    shown = found.select("id", F.lit(False).alias("_shown")).unionByName(
+        newest_found(found, cfg).select("id", F.lit(True).alias("_shown"))
+    ).groupBy("id").agg(F.bool_or("_shown").alias("_shown"))
+    same_model = (F.lower("make") == F.col("_make")) & (F.lower("model") == F.col("_model"))
+    reason = (
+        F.when(F.col("_year_to").isNull() & F.col("_no"), "skipped")
+        .when(F.col("_year_to").isNull(), "unlisted")
+        .when(F.col("reg_year").isNull() | (F.col("reg_year") > F.col("_year_to")), "year")
+        .when(F.col("_shown").isNull(), "no_search")
+        .otherwise("over_cap")
+    )
+    return adverts.join(pairs, same_model, "left").join(shown, "id", "left").where(
+        ~F.coalesce("_shown", F.lit(False))
+    ).select("id", "make", "model", F.col("price").cast("bigint").alias("price"), reason.alias("reason"))
+
+
 def comparable_prices(filtered: DataFrame) -> DataFrame:
     """(id, price, comparables, median_price, price_ratio): each advert's price against its market.
 

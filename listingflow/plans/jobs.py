@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from listingflow.config import DEFAULT, SiteConfig
 from listingflow.operators import details as D
+from listingflow.operators import elements as E
 from listingflow.operators import fetches as FE
 from listingflow.operators import pages as P
 from listingflow.operators import quality as Q
@@ -19,6 +20,9 @@ from listingflow.operators import records as R
 from listingflow.operators import searches as S
 from listingflow.operators import taxonomy as T
 from listingflow.plans import listings as L
+from listingflow.session import run_folder
+from listingflow.sources.id_index import IdIndex
+from listingflow.sources.kept_pages import keep_pages
 from listingflow.sources.tables import known_ids as read_known_ids
 from listingflow.sources.tables import read_table, scan_table as read_scan, spread, table_path
 
@@ -65,6 +69,15 @@ def strip_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.strip_html(_pages(spark, tables_dir, "detail_pages"))
 
 
+def page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements of the list pages and of all other pages."""
+    found = [
+        _pages(spark, tables_dir, name).select(F.lit(name).alias("source"), "page_id", "html")
+        for name in ("list_pages", "pages")
+    ]
+    return E.page_elements(found[0].unionByName(found[1]))
+
+
 # List pages ---------------------------------------------------------------------------------
 
 def result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +133,20 @@ def _attached_all_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.attach_details(R.skip_seen(cards, history), _pages(spark, tables_dir, "detail_pages"))
 
 
+def skip_seen_by_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cards that ``skip_seen`` keeps, found through an index of the stored ids that is built first."""
+    cards = P.card_guids(_pages(spark, tables_dir, "list_pages"))
+    index = IdIndex(spark, table_path(tables_dir, "stored_listings"), run_folder(spark, "id_index"))
+    return R.skip_seen(cards, index.likely(cards.select(F.col("guid").alias("record_id"))))
+
+
+def listings_from_kept_pages(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """The records of ``build_listings``, from detail pages that are first kept by url."""
+    kept = keep_pages(read_table(spark, tables_dir, "detail_pages"), run_folder(spark, "kept_pages"))
+    history = read_table(spark, tables_dir, "stored_listings")
+    return L.build_listings(_pages(spark, tables_dir, "list_pages"), kept, history, cfg).records.drop(*L.ARRIVAL)
+
+
 def attach_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     attached = _attached_all_cards(spark, tables_dir)
     return attached.select("page_id", "pos", "guid", F.col("ad_url").alias("link"), "status")
@@ -282,6 +309,11 @@ def newest_per_search(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DE
     return S.newest_per_search(S.split_searches(filtered, cfg), filtered, cfg)
 
 
+def missed_stock(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    inventory, taxonomy = read_table(spark, tables_dir, "inventory"), read_table(spark, tables_dir, "taxonomy")
+    return S.missed_stock(inventory, taxonomy, _limits(spark, tables_dir, cfg), _leaves(spark, tables_dir, cfg), cfg)
+
+
 def comparable_prices(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
     return S.comparable_prices(_filtered(spark, tables_dir, cfg))
 
@@ -290,6 +322,13 @@ def crawl_gaps(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT)
     return Q.crawl_gaps(plan_searches(spark, tables_dir, cfg), _pages(spark, tables_dir, "list_pages"), cfg)
 
 
+def crawl_costs(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Costs of the day's searches, with the records that a load of the day would append."""
+    list_pages, history = _pages(spark, tables_dir, "list_pages"), read_table(spark, tables_dir, "stored_listings")
+    loaded = L.batch_rows(L.build_listings(list_pages, _pages(spark, tables_dir, "detail_pages"), history, cfg).records)
+    return Q.crawl_costs(list_pages, read_table(spark, tables_dir, "fetch_log"), loaded, cfg)
+
+
 # Stock --------------------------------------------------------------------------------------
 
 def stock_coverage(spark: SparkSession, tables_dir: str, cfg: SiteConfig = DEFAULT) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from listingflow.config import OUTPUT_COLUMNS
+from listingflow.operators import pages as P
 from listingflow.operators import quality as Q
 from listingflow.operators import records as R
 
@@ -42,3 +43,19 @@ def test_unmatched_cards_compare_names_as_path_segments(spark):
     )
     taxonomy = spark.createDataFrame([("Alfa Rex", "one"), ("Alfa Rex", None)], "make string, model string")
     assert [tuple(r) for r in Q.unmatched_cards(cards, taxonomy).collect()] == [(1, 1, "alfa-rex", "Two")]
+
+
+def test_crawl_costs(spark):
+    """Two made-up searches share an advert; the first one pays for it."""
+    def card(n):
+        return f'<article data-guid="g{n}"><a class="ListItem_title__ndA4s" href="/offers/{n}"><h2>t</h2></a></article>'
+
+    lists = spark.createDataFrame(
+        [(1, "s1", 2, 1, card(1) + card(2)), (2, "s0", 3, 1, card(2) + card(3)), (3, "s0", 3, 1, card(2)), (4, "s2", 4, 1, None)],
+        "page_id long, search_url string, search_ord long, page int, html string",
+    )
+    links = {r.guid: r.ad_url for r in P.card_summaries(lists).collect()}
+    log = [("s1&page=1", 1, 5), ("s1&page=1", 1, 7), ("s1&page=1", 9, None), (links["g2"], 1, 100), (links["g3"], 1, 1), ("other", 1, 1)]
+    loaded = spark.createDataFrame([(links["g2"],), (links["g3"],), (links["g3"],), ("other",)], "ad_url string")
+    costs = Q.crawl_costs(lists, spark.createDataFrame(log, "url string, attempt int, elapsed_ms int"), loaded)
+    assert sorted(map(tuple, costs.collect())) == [("s0", 1, 1, 2), ("s1", 3, 10107, 1), ("s2", 0, 0, 0)]
