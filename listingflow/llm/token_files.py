@@ -2,7 +2,7 @@
 
 A flat file holds token ids as little-endian integers, one document after another, each closed by an
 end-of-document id. It has no index. To count, every block of a file is searched for that id on its
-own; a running maximum over the blocks then tells each one where the document it starts in began.
+own; a running maximum over one small row a block then tells each one where the document it starts in began.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from listingflow.llm.byte_bpe import ByteBpe
 from listingflow.llm.textbytes import slices
+from listingflow.session import written
 
 END_ID, ID_BYTES = 50256, 2
 BLOCK_BYTES = 4 << 20
@@ -57,8 +58,8 @@ def count_tokens(
     """path, position (from 0), start and n_tokens of every document in the flat files below a folder.
 
     The end id isn't counted. Ids after a file's last end id are a document of their own; an empty file
-    has none. Files are listed by Spark and read,
-    block by block, through the file system that their address names.
+    has none. Files are listed by Spark and read, block by block, through the file system that their
+    address names. The ends found are kept as a table of this run, so that no block is read twice.
     """
     block = block_bytes // id_bytes * id_bytes
     files = spark.read.format("binaryFile").load(path).select("path", "length")
@@ -73,17 +74,36 @@ def count_tokens(
                 last = row["at"] + block >= row["length"]
                 if last and len(ids) and ids[-1] != end_id:  # closes the last document
                     ends = np.append(ends, row["length"] // id_bytes)
-                yield pa.record_batch({"path": [row["path"]], "at": [row["at"]], "ends": pa.array([ends], pa.list_(pa.int64()))})
-
-    found = blocks.select("path", "length", "at").repartition("path", "at").mapInArrow(search, "path string, at bigint, ends array<bigint>")
+                yield pa.record_batch({
+                    "path": [row["path"]], "at": [row["at"]], "n": [len(ends)],
+                    "last": pa.array([ends[-1] if len(ends) else None], pa.int64()), "ends": pa.array([ends], pa.list_(pa.int64())),
+                })
+
+    found = blocks.select("path", "length", "at").repartition("path", "at").mapInArrow(
+        search, "path string, at bigint, n bigint, last bigint, ends array<bigint>"
+    ).transform(lambda rows: written(rows, "document_ends")).where("n > 0")
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.select(
-        "path", "ends",
-        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)).alias("opened"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"),
+    borders = found.select(
+        "path", "at",
+        F.coalesce(F.max("last").over(before), F.lit(-1)).alias("opened"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"),
     )
     starts = F.transform(F.concat(F.array("opened"), F.expr("slice(ends, 1, size(ends) - 1)")), lambda x: x + 1)
-    documents = stitched.where("size(ends) > 0").select(
+    documents = found.join(borders, ["path", "at"]).select(
         "path", "earlier", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))).alias("k", "span")
     ).select("path", (F.col("earlier") + F.col("k")).alias("position"), "span.start", "span.end")
     return documents.select("path", "position", "start", (F.col("end") - F.col("start")).alias("n_tokens"))
+
+
+def count_tokens_by_document(docs: DataFrame, path: str, end_id: int = END_ID, id_bytes: int = ID_BYTES) -> DataFrame:
+    """doc_id and n_tokens of every row of `docs`, counted in the files that `write_token_files` made of it.
+
+    Files are numbered by partition and hold the rows in their order, which is how a count finds its
+    doc_id. So `docs` has to be a stored table, read as it was for writing. Repeated rows and rows
+    without a doc_id each have their own count.
+    """
+    row = F.monotonically_increasing_id()
+    places = docs.select("doc_id", F.shiftright(row, 33).alias("file"), row.bitwiseAND((1 << 33) - 1).alias("position"))
+    counted = count_tokens(docs.sparkSession, path, end_id, id_bytes)
+    counted = counted.withColumn("file", F.regexp_extract("path", r"/part-(\d+)", 1).cast("bigint"))
+    return places.join(counted, ["file", "position"]).select("doc_id", "n_tokens")
