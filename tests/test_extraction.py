@@ -113,6 +113,23 @@ def test_sections_pair_truncate_and_keep_last_label(spark):
     assert fields == {"condition": "Used", "seats": "5", "doors": "2", "options": '{"Comfort":"RadioHeater"}', "price": "7"}
 
 
+def test_broken_markup_in_a_section_leaves_the_other_pairs_whole(spark):
+    """An unclosed tag ends with its own value, in this section and in the next."""
+    page = """<section data-cy="basic-details-section"><dt>Type</dt><dd>new <b</dd><dt>Seats</dt><dd>4 > 2</dd></section>
+    <section data-cy="color-section"><dt>Colour</dt><dd> Red <i>metallic</i></dd></section>"""
+    rows = D.section_pairs(_detail_pages(spark, [("u", page)])).collect()
+    assert [(r.section, r.pos, r.label, r.value) for r in rows] == [
+        ("basic-details-section", 0, "Type", "new <b"), ("basic-details-section", 1, "Seats", "4 > 2"),
+        ("color-section", 0, "Colour", "Redmetallic"),
+    ]
+
+
+def test_texts_of_all_sections_are_cleaned_in_one_pass(spark):
+    """Once for labels and once for values, and for each the way out for broken markup."""
+    entries = D.with_section_entries(_detail_pages(spark, [("u", DETAIL_PAGE)]))
+    assert entries._jdf.queryExecution().analyzed().toString().count("unescapeHtml4") <= 4
+
+
 def test_last_json_script_is_parsed_and_flattened(spark):
     pages = _detail_pages(spark, [("u", DETAIL_PAGE), ("v", "<p>no script</p>"), ("w", None)])
     js = {r.url: r.json for r in D.embedded_json(pages).collect()}
