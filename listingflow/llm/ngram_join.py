@@ -1,21 +1,23 @@
 """Link documents whose sets of word n-grams overlap by a given share or more, without missing a link.
 
-All n-grams have one order, rare ones first. Two sets that overlap enough have an n-gram in common among
-their first few, so only those are joined. Of the pairs found, the ones whose sizes, places in the order
-or remaining n-grams rule out the overlap go before any whole set is read. The rest is checked once each.
+Each set is dealt into parts by the hashes of its n-grams, into more parts than two linked sets can differ in
+n-grams. So at least one part is the same in both, and only sets with an equal part are paired. A part holds
+several n-grams, which unrelated texts seldom share all, however many texts there are. Of the pairs found, the
+ones whose sizes or parities rule out the overlap go before any whole set is read. The rest is checked once each.
 
 Only groups are wanted, so a pair within a known group is never made: each set is first compared with two
-others for each n-gram, and then only pairs between the groups found so far are left. Documents with equal
+others for each part, and then only pairs between the groups found so far are left. Documents with equal
 sets are one node throughout, however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.llm.components import connected_components
@@ -24,12 +26,15 @@ from listingflow.llm.textbytes import (
 )
 from listingflow.session import saved, written
 
-#: Texts are counted for each of 2 ** RARITY_BITS kinds of n-grams, in this many chunks.
-RARITY_BITS, CHUNKS = 20, 64
+#: Sets are dealt into equally many parts if their sizes lie between two of these.
+SIZES = np.array(list(accumulate(range(100), lambda size, _: size * 7 // 5 + 1, initial=1)))
+#: Ways to deal a set into parts, tried until enough parts hold several n-grams.
+DEALS = mix(np.arange(1, 5, dtype=np.uint64))
 #: Words of 64 parity bits for each set: the sizes of 512 parts of the set, modulo 2.
 PARITY = [f"parity{k}" for k in range(8)]
 SLICE_BYTES = 250_000
-HOT_ROWS = 10_000  # sets with one n-gram, or compared with one set, that one task takes at most
+HOT_ROWS = 10_000  # sets compared with one set that one task takes at most
+FILTER_BITS = 1 << 25  # of the filter that tells which texts are needed
 
 _SEPARATORS = separator_table()
 
@@ -63,116 +68,111 @@ def _parities(terms: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
     return {name: x.view(np.int64) for name, x in out.items()}
 
 
-def _kinds(terms: np.ndarray) -> np.ndarray:
-    return (terms >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
-
-
 Marks = Callable[[np.ndarray, np.ndarray], pa.Array]
 
 
 def _marked(batches: Iterator[pa.RecordBatch], size: int, marks: Marks | None) -> Iterator[pa.RecordBatch]:
-    """A row for each text, then the task's counts of all kinds of n-grams."""
-    total = np.zeros(1 << RARITY_BITS, np.int64)
-    names = ["doc_id", "text_key", "n", "node", *PARITY, "marks", "chunk", "counts"]
     for batch in batches:
         for part in slices(batch, limit=SLICE_BYTES):
             terms, at = ngram_sets(part.column("text"), size)
-            total += np.bincount(_kinds(terms), minlength=len(total))
-            rows = part.num_rows
             yield pa.record_batch([
                 part.column("doc_id"), part.column("text_key"), pa.array(np.diff(at)), pa.array(_nodes(terms, at)),
                 *[pa.array(x) for x in _parities(terms, at).values()],
-                marks(terms, at) if marks else pa.nulls(rows, pa.list_(pa.int64())), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary()),
-            ], names)
-    # Only the order of the counts matters, and a byte is enough for common n-grams to stand out.
-    chunks = total.clip(max=255).astype(np.uint8).reshape(CHUNKS, -1)
-    none = pa.nulls(CHUNKS, pa.int64())
-    yield pa.record_batch([
-        *[none] * (4 + len(PARITY)), pa.nulls(CHUNKS, pa.list_(pa.int64())), pa.array(np.arange(CHUNKS, dtype=np.int32)),
-        pa.array([x.tobytes() for x in chunks], pa.binary()),
-    ], names)
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts")):
-            sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_py(), np.uint8).astype(np.int64)
-    yield pa.record_batch({
-        "chunk": pa.array(sums, pa.int32()), "counts": pa.array([x.astype("<i8").tobytes() for x in sums.values()], pa.binary()),
-    })
-
+                marks(terms, at) if marks else pa.nulls(part.num_rows, pa.list_(pa.int64())),
+            ], ["doc_id", "text_key", "n", "node", *PARITY, "marks"])
 
-def _kind_counts(marked: DataFrame) -> np.ndarray:
-    """About how many texts hold an n-gram, by the first bits of its hash; the size is fixed."""
-    chunks = marked.where("chunk IS NOT NULL").select("chunk", "counts").repartition(CHUNKS, "chunk").mapInArrow(_summed, "chunk int, counts binary")
-    found = b"".join(bytes(r.counts) for r in sorted(chunks.collect(), key=lambda r: r.chunk))
-    return np.frombuffer(found or bytes(8 << RARITY_BITS), "<i8")
 
+def set_parts(terms: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of parts of each set, and the sets' numbers; sets that overlap by `percent` have one in common.
 
-def _prefixes(batches: Iterator[pa.RecordBatch], counts: np.ndarray, size: int, percent: int, hot: int) -> Iterator[pa.RecordBatch]:
-    """The first n-grams of each set, rare ones first: one of them is in every set that overlaps by `percent`.
-
-    An n-gram's rank is the logarithm of its count and then its hash, so it names the n-gram as well.
+    Sets of n and m n-grams that overlap enough differ in (100 - percent) / (100 + percent) * (n + m) of them
+    at most, and each of these changes one part. So a set with more parts than that keeps one, whatever the
+    other set is. Parts of very few n-grams don't count, as unrelated sets share them. A set that has too few
+    parts left is dealt anew as well, in the end into single n-grams. The other set has the same parts if it
+    is dealt as often, and if it is not, it has parts enough itself.
     """
-    rarity = (4 * np.log2(counts + 1.0)).clip(max=127).astype(np.uint64) << np.uint64(56)
-    shares = ((counts - 2 * counts.mean()).clip(0) // hot).astype(np.int32) + 1
-    done: set[int] = set()  # sets that this task has sent already
+    n = np.diff(at)
+    most = 100 * n // percent  # size of the largest set that overlaps enough
+    least = max(1, int((100 + percent) / (2.4 * max(1, 100 - percent)) + 1) // 2)  # half of what a part holds
+    hashes, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for step in count():  # a set is also dealt like the larger sets that it may overlap with
+        kind = np.searchsorted(SIZES, n) + step
+        reached = (n > 0) & ((step == 0) | (most > SIZES[kind - 1]))
+        if not reached.any():
+            return np.concatenate(hashes), np.concatenate(sets)
+        differ = (100 - percent) * (n + np.minimum(most, SIZES[kind])) // (100 + percent)
+        left = np.flatnonzero(reached & (differ > 0))
+        for deal in DEALS:
+            if not len(left):
+                break
+            chosen, of = _members(terms, at, left)
+            parts = 1 + 2 * (100 - percent) * SIZES[kind[left]] // (100 + percent) * 6 // 5
+            ends = np.cumsum(parts)
+            dealt = mix(chosen ^ deal)
+            place = (ends - parts)[of] + ((dealt >> np.uint64(32)) * parts[of].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+            full = np.bincount(place, minlength=ends[-1]) >= least
+            low, high = (  # sums of 32-bit numbers, which are exact
+                np.bincount(place, (x & np.uint64(0xFFFFFFFF)).astype(np.float64), ends[-1])[full].astype(np.uint64) for x in (dealt, chosen)
+            )
+            owner = np.repeat(np.arange(len(left)), parts)[full]
+            hashes.append(mix(low ^ mix(high + deal + kind[left][owner].astype(np.uint64))))
+            sets.append(left[owner])
+            left = left[np.bincount(owner, minlength=len(left)) <= differ[left]]
+        chosen, of = _members(terms, at, left)
+        hashes.append(mix(chosen + kind[left][of].astype(np.uint64)))
+        sets.append(left[of])
+
+
+def _members(terms: np.ndarray, at: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of the given sets, and for each the place of its set among them."""
+    sizes = at[sets + 1] - at[sets]
+    of = np.repeat(np.arange(len(sets)), sizes)
+    return terms[np.arange(len(of)) + (at[sets] - np.cumsum(sizes) + sizes)[of]], of
+
+
+def _parts(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The parts of all sets, as rows of part and node."""
+    done = np.zeros(0, np.int64)  # sets that this task has sent already
     for batch in batches:
         for part in slices(batch, limit=SLICE_BYTES):
             terms, at = ngram_sets(part.column("text"), size)
-            kinds = _kinds(terms)
-            ranks = (rarity[kinds] | terms & np.uint64((1 << 56) - 1)).view(np.int64)
-            found = []
-            for node, a, b in zip(_nodes(terms, at).tolist(), at, at[1:]):
-                if b > a and node not in done:
-                    done.add(node)
-                    first = b - a - (percent * (b - a) + 99) // 100 + 1
-                    order = np.argsort(ranks[a:b])[:first] + a
-                    found.append((order, node))
-            if found:
-                order = np.concatenate([o for o, _ in found])
-                sizes = [len(o) for o, _ in found]
-                nodes = np.repeat(np.array([node for _, node in found]), sizes)
-                share = np.where(shares[kinds[order]] > 1, nodes % shares[kinds[order]] + 1, 0)
-                yield pa.record_batch({
-                    "term": ranks[order], "share": share.astype(np.int32), "node": nodes,
-                    "at": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
-                })
+            nodes = _nodes(terms, at)
+            parts, sets = set_parts(terms, at, percent)
+            first = np.zeros(len(nodes), bool)
+            first[np.unique(nodes, return_index=True)[1]] = True
+            first &= ~np.isin(nodes, done)
+            done = np.r_[done, nodes[first]]
+            yield pa.record_batch({"part": parts.view(np.int64)[first[sets]], "node": nodes[sets[first[sets]]]})
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose n-gram stands in several sets, from rows sorted by term, share, at and node.
-
-    Adds lead and before, the first set with the n-gram and the one before this. The first set has the
-    fewest n-grams that are rarer, so of many versions of a text it is about the least edited, which is
-    like most of the others. Rows of common n-grams, which are dealt over several shares, all stay.
-    """
-    empty = {"term": np.zeros(0, np.int64), "share": np.zeros(0, np.int32), "node": np.zeros(0, np.int64), "at": np.zeros(0, np.int32)}
-    held, lead = empty, None  # the last row so far, and the first node of its run
-
-    def runs(rows: dict, lead: int | None, ended: bool) -> tuple[dict, dict, int]:
-        n = len(rows["term"])
-        new = np.r_[True, (rows["term"][1:] != rows["term"][:-1]) | (rows["share"][1:] != rows["share"][:-1])]
-        first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        leads = rows["node"][first]
-        if lead is not None:
-            leads[first == 0] = lead
-        before = np.where(new, rows["node"], np.r_[rows["node"][:1], rows["node"][:-1]])
-        alone = new & np.r_[new[1:], True] & (leads == rows["node"]) & (rows["share"] == 0)
-        sent = np.arange(n) < n - (not ended)
-        out = {k: x[sent & ~alone] for k, x in {**rows, "lead": leads, "before": before}.items() if k != "share"}
-        return out, {k: x[-1:] for k, x in rows.items()}, int(leads[-1])
+    """Each row whose part stands in several sets, once, from rows sorted by part and node."""
+    part, node, held = np.zeros(0, np.int64), np.zeros(0, np.int64), False  # the last row, and whether its part is shared
 
     for batch in batches:
-        rows = {k: np.r_[held[k], batch.column(k).to_numpy()] for k in empty}
-        if len(rows["term"]):
-            again = (rows["term"][1:] == rows["term"][:-1]) & (rows["node"][1:] == rows["node"][:-1])
-            rows = {k: x[np.r_[True, ~again]] for k, x in rows.items()}
-            out, held, lead = runs(rows, lead, False)
-            yield pa.record_batch(out)
-    if len(held["term"]):
-        yield pa.record_batch(runs(held, lead, True)[0])
+        part, node = np.r_[part, batch.column("part").to_numpy()], np.r_[node, batch.column("node").to_numpy()]
+        if len(part):
+            same = part[1:] == part[:-1]
+            once = np.r_[True, ~(same & (node[1:] == node[:-1]))]
+            part, node = part[once], node[once]
+            same = part[1:] == part[:-1]
+            shared = np.r_[held, same] | np.r_[same, False]
+            yield pa.record_batch({"part": part[:-1][shared[:-1]], "node": node[:-1][shared[:-1]]})
+            part, node, held = part[-1:], node[-1:], bool(shared[-1])
+    if held:
+        yield pa.record_batch({"part": part, "node": node})
+
+
+def _first_pairs(parts: DataFrame) -> DataFrame:
+    """Each set with two others for each of its parts: the most typical one and the next more typical one.
+
+    A set is the more typical, the more of its parts stand in other sets. Of many versions of a text it is
+    about the least edited, which is like most of the others.
+    """
+    typical = parts.groupBy("node").count()
+    order = Window.partitionBy("part").orderBy(F.desc("count"), "node")
+    others = F.array(F.first("node").over(order), F.lag("node").over(order))
+    return parts.join(typical, "node").select(F.col("node").alias("a"), others.alias("others")).select("a", F.explode("others").alias("b"))
 
 
 def _may_overlap(percent: int, parity: list[str] = PARITY) -> str:
@@ -189,40 +189,35 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_may_overlap(percent)).select("a", "b")
 
 
-def _pairs_between_groups(terms: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _pairs_between_groups(parts: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes in different groups that may overlap by `percent`; none that do are missing.
 
-    Groups are paired before their sets are, so the sets of one group never meet. What stands behind a
-    shared n-gram in both sets must be enough for the overlap (rest is how much stands there), and their
-    first parities must allow for it. A group with one set for the n-gram is compared as that set from the start.
+    Groups are paired before their sets are, so the sets of one group never meet. Sizes and first parities
+    must allow for the overlap. A group with one set for the part is compared as that set from the start.
     """
     parity = ["parity", "parity_"]
     of_node = nodes.select("node", "n", *[F.expr(f"{p} ^ {q} ^ {r} ^ {s}").alias(c) for c, (p, q, r, s) in zip(parity, (PARITY[:4], PARITY[4:]))])
-    rows = terms.select("term", "node", "at").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rows.groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("term")
-    rows = rows.join(mixed, "term", "left_semi").join(of_node, "node").withColumn("rest", F.col("n") - F.col("at")).drop("at")
-    rows = rows.transform(lambda x: written(x, "mixed"))
-    groups = rows.groupBy("term", "root").agg(
-        F.count("*").alias("sets"), F.max("rest").alias("rest"), F.max("n").alias("most"), *[F.min(c).alias(c) for c in ("node", "n", *parity)]
+    rows = parts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rows.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("part")
+    rows = rows.join(mixed, "part", "left_semi").join(of_node, "node").transform(lambda x: written(x, "mixed"))
+    groups = rows.groupBy("part", "root").agg(
+        F.count("*").alias("sets"), F.max("n").alias("most"), *[F.min(c).alias(c) for c in ("node", "n", *parity)]
     )
     crowded = rows.join(roots.select("root").distinct(), "root", "left_semi")  # only these have several sets
 
     similar = f"(sets_a > 1 OR sets_b > 1 OR {_may_overlap(percent, parity)})"
-    fits = (
-        f"100 * most_b >= {percent} * n_a AND 100 * most_a >= {percent} * n_b"
-        f" AND {100 + percent} * least(rest_a, rest_b) >= {percent} * (n_a + n_b) AND {similar}"
-    )
+    fits = f"100 * most_b >= {percent} * n_a AND 100 * most_a >= {percent} * n_b AND {similar}"
 
     def named(x: str) -> list:
-        return [F.col(c).alias(f"{c}_{x}") for c in groups.columns if c != "term"]
+        return [F.col(c).alias(f"{c}_{x}") for c in groups.columns if c != "part"]
 
-    left, right = groups.select("term", *named("a")), groups.select(F.col("term").alias("_term"), *named("b"))
-    pairs = left.join(right, F.expr(f"term = _term AND root_a < root_b AND {fits}")).drop("_term")
+    left, right = groups.select("part", *named("a")), groups.select(F.col("part").alias("_part"), *named("b"))
+    pairs = left.join(right, F.expr(f"part = _part AND root_a < root_b AND {fits}")).drop("_part")
     for x in "ab":  # a group of several sets gives way to each of them
-        each = crowded.withColumns({"sets": F.lit(1), "most": F.col("n")}).select(F.col("term").alias("_term"), *named(x))
+        each = crowded.withColumns({"sets": F.lit(1), "most": F.col("n")}).select(F.col("part").alias("_part"), *named(x))
         each = each.withColumnRenamed(f"root_{x}", "_root")
-        several = pairs.where(f"sets_{x} > 1").drop(*[f"{c}_{x}" for c in groups.columns if c not in ("term", "root")])
-        several = several.join(each, F.expr(f"term = _term AND root_{x} = _root AND {fits}")).select(*pairs.columns)
+        several = pairs.where(f"sets_{x} > 1").drop(*[f"{c}_{x}" for c in groups.columns if c not in ("part", "root")])
+        several = several.join(each, F.expr(f"part = _part AND root_{x} = _root AND {fits}")).select(*pairs.columns)
         pairs = pairs.where(f"sets_{x} = 1").union(several)
     return _possible(pairs.selectExpr("node_a AS a", "node_b AS b"), nodes, percent)
 
@@ -245,6 +240,22 @@ def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
             yield pa.record_batch([part.column("a"), pa.array(_nodes(terms, at))], ["a", "b"]).take(pa.array(hits, pa.int64()))
 
 
+def _needed(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The texts whose text_key is among the keys, and a few more.
+
+    A filter of fixed size tells them apart where they are read, so that the others are never moved.
+    """
+    def place(key: str) -> str:
+        return f"pmod({key}, {FILTER_BITS}) + 1"
+
+    bits = keys.selectExpr(f"{place('text_key')} AS place").groupBy(F.expr("bitmap_bucket_number(place)").alias("bucket")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("bits")
+    )
+    found = texts.withColumn("place", F.expr(place("text_key"))).join(F.broadcast(bits), F.expr("bitmap_bucket_number(place) = bucket"))
+    byte = "cast(conv(hex(substring(bits, cast(bitmap_bit_position(place) div 8 AS int) + 1, 1)), 16, 10) AS int)"
+    return found.where(f"getbit({byte}, cast(bitmap_bit_position(place) % 8 AS int)) = 1").select(*texts.columns)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough.
 
@@ -257,6 +268,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int,
     asked = others.union(firsts).join(nodes.select("node", "first"), "node").select(
         F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"), "a", "share", "other"
     ).transform(lambda x: written(x, "asked"))
+    texts = _needed(texts, asked.select(F.col("first_key").alias("text_key")))
     same = texts["doc_id"].eqNullSafe(asked["first_id"]) & (texts["text_key"] == asked["first_key"])
     sent = texts.join(asked, same).select("a", "share", "other", "text").repartition("a", "share")
     compared = sent.sortWithinPartitions("a", "share", "other").mapInArrow(lambda batches: _compared(batches, size, percent), "a bigint, b bigint")
@@ -278,27 +290,23 @@ def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None =
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key"))
     schema = "doc_id bigint, text_key bigint, n bigint, node bigint, " + ", ".join(f"{c} bigint" for c in PARITY)
-    marked = texts.mapInArrow(
-        lambda batches: _marked(batches, size, marks), f"{schema}, marks array<bigint>, chunk int, counts binary"
-    ).transform(lambda x: written(x, "marked"))
-    counts = _kind_counts(marked)
-    rows = marked.where("chunk IS NULL").drop("chunk", "counts")
+    rows = texts.mapInArrow(lambda batches: _marked(batches, size, marks), f"{schema}, marks array<bigint>").transform(lambda x: written(x, "marked"))
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("first"),
         *[F.min(c).alias(c) for c in ("n", *PARITY, "marks")],
     ).transform(lambda x: written(x, "nodes"))
-    terms = (
-        texts.select("text").mapInArrow(lambda batches, hot=HOT_ROWS: _prefixes(batches, counts, size, percent, hot), "term bigint, share int, node bigint, at int")
-        .repartition("term", "share").sortWithinPartitions("term", "share", "at", "node")
-        .mapInArrow(_shared, "term bigint, node bigint, at int, lead bigint, before bigint").transform(lambda x: written(x, "terms"))
+    parts = (
+        texts.select("text").mapInArrow(lambda batches: _parts(batches, size, percent), "part bigint, node bigint")
+        .repartition("part").sortWithinPartitions("part", "node").mapInArrow(_shared, "part bigint, node bigint")
+        .transform(lambda x: written(x, "parts"))
     )
-    first = terms.selectExpr("node AS a", "explode(array(lead, before)) AS b")
+    first = _first_pairs(parts)
     if more_pairs:
         first = first.union(more_pairs(nodes))
     tried = _possible(first, nodes, percent).transform(saved)
     links = _confirmed(tried, texts, nodes, size, percent).transform(saved)
     roots = connected_components(links).transform(saved)
-    rest = _pairs_between_groups(terms, nodes, roots, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
+    rest = _pairs_between_groups(parts, nodes, roots, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
     if not rest.isEmpty():
         roots = connected_components(links.union(_confirmed(rest, texts, nodes, size, percent))).transform(saved)
 

@@ -54,3 +54,34 @@ def test_links_match_all_pairs(spark, monkeypatch, hot):
     got = ngram_join.similar_sets(table, size=4, percent=85)
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()), key=str) == all_links(rows, 4, 85)
     assert ngram_join.similar_sets(table.limit(0), size=4, percent=85).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_sets_that_overlap_enough_have_a_part_in_common(percent):
+    random = np.random.default_rng(percent)
+    for size in np.exp(random.uniform(0, 7, 300)).astype(int):
+        terms = random.integers(0, 1 << 63, 3 * size + 1, dtype=np.uint64)
+        without, more = random.integers(0, size + 1), random.integers(0, size + 1)
+        while 100 * (size - without) < percent * (size + more):  # as different as they may be
+            without, more = without * 9 // 10, more * 9 // 10
+        if without + more:
+            sets = np.r_[terms[:size], terms[without: size + more]]
+            parts, of = ngram_join.set_parts(sets, np.array([0, size, len(sets)]), percent)
+            assert np.intersect1d(parts[of == 0], parts[of == 1]).size
+
+
+def test_unrelated_texts_of_common_ngrams_are_not_paired():
+    """Of 60 sets out of 4,000 n-grams, any two share some 22 n-grams of 300, but hardly ever a whole part."""
+    random = np.random.default_rng(5)
+    sets = [random.permutation(4000)[:300] for _ in range(60)]
+    terms = ngram_join.mix(np.concatenate(sets).astype(np.uint64))
+    parts, of = ngram_join.set_parts(terms, np.arange(61) * 300, 85)
+    rows = np.unique(np.c_[parts, of.astype(np.uint64)], axis=0)
+    assert len(rows) - len(np.unique(parts)) <= 10
+
+
+def test_only_texts_in_question_are_moved(spark):
+    texts = spark.range(20_000).selectExpr("id AS doc_id", "cast(id AS string) AS text", "xxhash64(cast(id AS string)) AS text_key")
+    asked = texts.where("doc_id % 100 = 0")
+    left = {r.doc_id for r in ngram_join._needed(texts, asked.select("text_key")).select("doc_id").collect()}
+    assert left >= set(range(0, 20_000, 100)) and len(left) <= 210
