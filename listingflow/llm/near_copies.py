@@ -3,8 +3,8 @@
 Each set gets several signatures, rows of bytes that agree the more often, the more two sets overlap. A
 tree of the forest is the sets in the order of one signature. Neighbours with the longest common start are
 candidates, so the depth at which sets are compared follows from how crowded their region is. Candidates
-are checked on their full sets. The few links that no tree shows are found by joining the groups on their
-rarest shingles.
+are checked on their full sets. The few links that no tree shows are found by joining the groups on equal
+parts of their sets.
 """
 
 from __future__ import annotations
