@@ -6,8 +6,9 @@ several n-grams, which unrelated texts seldom share all, however many texts ther
 ones whose sizes or parities rule out the overlap go before any whole set is read. The rest is checked once each.
 
 Only groups are wanted, so a pair within a known group is never made: each set is first compared with two
-others for each part, and then only pairs between the groups found so far are left. Documents with equal
-sets are one node throughout, however many there are.
+others for each part, and then only pairs between the groups found so far are left. Those must share one of
+their rarest n-grams too, which versions of a text that overlap too little hardly ever do. Documents with
+equal sets are one node throughout, however many there are.
 """
 
 from __future__ import annotations
@@ -175,9 +176,9 @@ def _first_pairs(parts: DataFrame) -> DataFrame:
     return parts.join(typical, "node").select(F.col("node").alias("a"), others.alias("others")).select("a", F.explode("others").alias("b"))
 
 
-def _may_overlap(percent: int, parity: list[str] = PARITY) -> str:
+def _may_overlap(percent: int) -> str:
     """Whether the parts of a and b, sets of n_a and n_b n-grams, differ in no more places than the sets may."""
-    apart = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in parity)
+    apart = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in PARITY)
     return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) AND {100 + percent} * ({apart}) <= {100 - percent} * (n_a + n_b)"
 
 
@@ -189,36 +190,51 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_may_overlap(percent)).select("a", "b")
 
 
-def _pairs_between_groups(parts: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _ngrams(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each node's text, as rows of node and ngram."""
+    for batch in batches:
+        for part in slices(batch, limit=SLICE_BYTES):
+            terms, at = ngram_sets(part.column("text"), size)
+            yield pa.record_batch({"node": np.repeat(part.column("node").to_numpy(), np.diff(at)), "ngram": terms.view(np.int64)})
+
+
+def _rare_ngrams(asked: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rarest n-grams of the asked nodes (node, root, n): those that may be the first in common with another set.
+
+    Two sets that have no n-gram in common among the rarest ones of either can only share the rest. `reach` is
+    the size of the largest set that may overlap by `percent` all the same. Repeated rows of a text change no rank.
+    """
+    ngrams = _with_texts(asked.select("node"), texts, nodes).mapInArrow(lambda batches: _ngrams(batches, size), "node bigint, ngram bigint")
+    counted = ngrams.withColumn("holders", F.count("*").over(Window.partitionBy("ngram")))
+    ranked = counted.withColumn("rank", F.dense_rank().over(Window.partitionBy("node").orderBy("holders", "ngram")))
+    reach = f"({100 + percent} * (n - rank + 1) - {percent} * n) div {percent} AS reach"
+    return ranked.where("holders > 1").join(asked, "node").selectExpr("ngram", "root", "node", "n", reach).where(f"100 * reach >= {percent} * n")
+
+
+def _pairs_between_groups(
+    parts: DataFrame, texts: DataFrame, nodes: DataFrame, roots: DataFrame, size: int, percent: int
+) -> DataFrame:
     """Pairs (a, b) of nodes in different groups that may overlap by `percent`; none that do are missing.
 
-    Groups are paired before their sets are, so the sets of one group never meet. Sizes and first parities
-    must allow for the overlap. A group with one set for the part is compared as that set from the start.
+    Versions of one text share many parts even if they overlap too little, and the more versions there are, the
+    more pairs they would make. But each has n-grams of its own then, which are its rarest. So of the nodes that
+    share a part with another group, only those are paired that share one of their rarest n-grams as well.
+    Groups are paired before their sets are, so the sets of one group never meet.
     """
-    parity = ["parity", "parity_"]
-    of_node = nodes.select("node", "n", *[F.expr(f"{p} ^ {q} ^ {r} ^ {s}").alias(c) for c, (p, q, r, s) in zip(parity, (PARITY[:4], PARITY[4:]))])
     rows = parts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rows.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("part")
-    rows = rows.join(mixed, "part", "left_semi").join(of_node, "node").transform(lambda x: written(x, "mixed"))
-    groups = rows.groupBy("part", "root").agg(
-        F.count("*").alias("sets"), F.max("n").alias("most"), *[F.min(c).alias(c) for c in ("node", "n", *parity)]
-    )
-    crowded = rows.join(roots.select("root").distinct(), "root", "left_semi")  # only these have several sets
-
-    similar = f"(sets_a > 1 OR sets_b > 1 OR {_may_overlap(percent, parity)})"
-    fits = f"100 * most_b >= {percent} * n_a AND 100 * most_a >= {percent} * n_b AND {similar}"
-
-    def named(x: str) -> list:
-        return [F.col(c).alias(f"{c}_{x}") for c in groups.columns if c != "part"]
-
-    left, right = groups.select("part", *named("a")), groups.select(F.col("part").alias("_part"), *named("b"))
-    pairs = left.join(right, F.expr(f"part = _part AND root_a < root_b AND {fits}")).drop("_part")
-    for x in "ab":  # a group of several sets gives way to each of them
-        each = crowded.withColumns({"sets": F.lit(1), "most": F.col("n")}).select(F.col("part").alias("_part"), *named(x))
-        each = each.withColumnRenamed(f"root_{x}", "_root")
-        several = pairs.where(f"sets_{x} > 1").drop(*[f"{c}_{x}" for c in groups.columns if c not in ("part", "root")])
-        several = several.join(each, F.expr(f"part = _part AND root_{x} = _root AND {fits}")).select(*pairs.columns)
-        pairs = pairs.where(f"sets_{x} = 1").union(several)
+    asked = rows.join(mixed, "part", "left_semi").select("node", "root").distinct().join(nodes.select("node", "n"), "node")
+    rare = _rare_ngrams(asked.transform(lambda x: written(x, "mixed")), texts, nodes, size, percent).transform(lambda x: written(x, "rare"))
+
+    groups = rare.groupBy("ngram", "root").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
+    fits = "reach_a >= n_b AND reach_b >= n_a"
+
+    def named(rows: DataFrame, x: str) -> DataFrame:
+        return rows.select("ngram", *[F.col(c).alias(f"{c}_{x}") for c in rows.columns if c != "ngram"])
+
+    pairs = named(groups, "a").join(named(groups, "b"), "ngram").where(f"root_a < root_b AND {fits}")
+    for x in "ab":  # each group gives way to its sets
+        pairs = pairs.drop(f"n_{x}", f"reach_{x}").join(named(rare, x), ["ngram", f"root_{x}"]).where(fits)
     return _possible(pairs.selectExpr("node_a AS a", "node_b AS b"), nodes, percent)
 
 
@@ -256,21 +272,26 @@ def _needed(texts: DataFrame, keys: DataFrame) -> DataFrame:
     return found.where(f"getbit({byte}, cast(bitmap_bit_position(place) % 8 AS int)) = 1").select(*texts.columns)
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows, each with the text of its node. Only these texts are moved, of one document for each set."""
+    asked = rows.join(nodes.select("node", "first"), "node").select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"), *rows.columns
+    ).transform(lambda x: written(x, "asked"))
+    texts = _needed(texts, asked.select(F.col("first_key").alias("text_key")))
+    same = texts["doc_id"].eqNullSafe(asked["first_id"]) & (texts["text_key"] == asked["first_key"])
+    return texts.join(asked, same).select(*rows.columns, "text")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough.
 
-    Only the texts in question are moved, of one document for each set, and straight to where they are
-    compared. A set that is compared with very many others is sent to several tasks.
+    The texts are moved straight to where they are compared. A set that is compared with very many others is
+    sent to several tasks.
     """
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / HOT_ROWS).cast("int").alias("shares"))
     others = pairs.join(shares, "a").selectExpr("b AS node", "a", "cast(pmod(xxhash64(b), shares) AS int) AS share", "true AS other")
     firsts = shares.selectExpr("a AS node", "a", "explode(sequence(0, shares - 1)) AS share", "false AS other")
-    asked = others.union(firsts).join(nodes.select("node", "first"), "node").select(
-        F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"), "a", "share", "other"
-    ).transform(lambda x: written(x, "asked"))
-    texts = _needed(texts, asked.select(F.col("first_key").alias("text_key")))
-    same = texts["doc_id"].eqNullSafe(asked["first_id"]) & (texts["text_key"] == asked["first_key"])
-    sent = texts.join(asked, same).select("a", "share", "other", "text").repartition("a", "share")
+    sent = _with_texts(others.union(firsts), texts, nodes).select("a", "share", "other", "text").repartition("a", "share")
     compared = sent.sortWithinPartitions("a", "share", "other").mapInArrow(lambda batches: _compared(batches, size, percent), "a bigint, b bigint")
     return compared.distinct()  # wholly repeated rows give a pair more than once
 
@@ -306,7 +327,7 @@ def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None =
     tried = _possible(first, nodes, percent).transform(saved)
     links = _confirmed(tried, texts, nodes, size, percent).transform(saved)
     roots = connected_components(links).transform(saved)
-    rest = _pairs_between_groups(parts, nodes, roots, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
+    rest = _pairs_between_groups(parts, texts, nodes, roots, size, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
     if not rest.isEmpty():
         roots = connected_components(links.union(_confirmed(rest, texts, nodes, size, percent))).transform(saved)
 

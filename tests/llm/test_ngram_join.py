@@ -80,6 +80,28 @@ def test_unrelated_texts_of_common_ngrams_are_not_paired():
     assert len(rows) - len(np.unique(parts)) <= 10
 
 
+@pytest.mark.parametrize("percent", [60, 85])
+def test_pairs_between_groups_miss_no_link(spark, monkeypatch, percent):
+    """Without any first pairs, every set is a group of its own and all links are left to find."""
+    monkeypatch.setattr(ngram_join, "_first_pairs", lambda parts: parts.selectExpr("node AS a", "node AS b").limit(0))
+    rows = [*enumerate(crowd()), *ODD, *ODD[:9]]
+    got = ngram_join.similar_sets(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), size=4, percent=percent)
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()), key=str) == all_links(rows, 4, percent)
+
+
+def test_versions_that_overlap_too_little_are_not_paired(spark, monkeypatch):
+    """Any two of 40 versions share many parts, but their rarest n-grams are their own."""
+    random, texts, pairs, possible = np.random.default_rng(3), [], [], ngram_join._possible
+    for i in range(40):
+        words = [f"w{k}" for k in range(500)]
+        for at in random.choice(500, 15, replace=False):
+            words[at] = f"own{i}"
+        texts.append((i, " ".join(words)))
+    monkeypatch.setattr(ngram_join, "_possible", lambda found, *rest: pairs.append(found.count()) or possible(found, *rest))
+    got = ngram_join.similar_sets(spark.createDataFrame(texts, "doc_id bigint, text string"), size=4, percent=85).collect()
+    assert all(r.component_id == r.doc_id for r in got) and pairs[-1] <= 40
+
+
 def test_only_texts_in_question_are_moved(spark):
     texts = spark.range(20_000).selectExpr("id AS doc_id", "cast(id AS string) AS text", "xxhash64(cast(id AS string)) AS text_key")
     asked = texts.where("doc_id % 100 = 0")
