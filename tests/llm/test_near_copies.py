@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from listingflow.llm import near_copies
-from tests.llm.test_ngram_join import ODD, all_links, crowd
+from listingflow.llm import near_copies, ngram_join
+from tests.llm.test_ngram_join import ODD, all_links, crowd, versions
 
 SCHEMA = "doc_id bigint, text string, root string, of_id int"  # two columns named like those of steps in between
 
@@ -15,6 +15,13 @@ def test_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_versions_that_overlap_too_little_are_not_paired(spark, monkeypatch):
+    pairs, possible = [], ngram_join._possible
+    monkeypatch.setattr(ngram_join, "_possible", lambda found, *rest: pairs.append(found.count()) or possible(found, *rest))
+    got = near_copies.near_copies(spark.createDataFrame(versions(), "doc_id bigint, text string"), percent=85).collect()
+    assert all(r.kept for r in got) and pairs[-1] <= 40
+
+
 def test_the_forest_alone_finds_nearly_all_copies(spark):
     texts = [" ".join(f"text{i}w{k}" for k in range(100)) for i in range(300)]
     rows = [(i + 300 * copy, t + " end" * copy) for i, t in enumerate(texts) for copy in (0, 1)]

@@ -39,6 +39,17 @@ def crowd():
     return texts
 
 
+def versions():
+    """40 versions of one text, each with 15 of its 500 words replaced by a word of its own."""
+    random, rows = np.random.default_rng(3), []
+    for i in range(40):
+        words = [f"w{k}" for k in range(500)]
+        for at in random.choice(500, 15, replace=False):
+            words[at] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    return rows
+
+
 LONG = " ".join(f"word{i} Stands{i % 7}" for i in range(20_000))
 ODD = [
     (900, None), (901, ""), (902, " \n"), (903, "one"), (904, "ONE\t"), (905, "one two three"), (None, "one two  three"), (907, LONG),
@@ -91,14 +102,9 @@ def test_pairs_between_groups_miss_no_link(spark, monkeypatch, percent):
 
 def test_versions_that_overlap_too_little_are_not_paired(spark, monkeypatch):
     """Any two of 40 versions share many parts, but their rarest n-grams are their own."""
-    random, texts, pairs, possible = np.random.default_rng(3), [], [], ngram_join._possible
-    for i in range(40):
-        words = [f"w{k}" for k in range(500)]
-        for at in random.choice(500, 15, replace=False):
-            words[at] = f"own{i}"
-        texts.append((i, " ".join(words)))
+    pairs, possible = [], ngram_join._possible
     monkeypatch.setattr(ngram_join, "_possible", lambda found, *rest: pairs.append(found.count()) or possible(found, *rest))
-    got = ngram_join.similar_sets(spark.createDataFrame(texts, "doc_id bigint, text string"), size=4, percent=85).collect()
+    got = ngram_join.similar_sets(spark.createDataFrame(versions(), "doc_id bigint, text string"), size=4, percent=85).collect()
     assert all(r.component_id == r.doc_id for r in got) and pairs[-1] <= 40
 
 
