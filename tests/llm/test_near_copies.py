@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from listingflow.llm import near_copies, ngram_join
 from tests.llm.test_ngram_join import ODD, all_links, crowd, versions
 
@@ -15,10 +17,11 @@ def test_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_versions_that_overlap_too_little_are_not_paired(spark, monkeypatch):
+@pytest.mark.parametrize("percent", [near_copies.MIN_PERCENT, 85])
+def test_versions_that_overlap_too_little_are_not_paired(spark, monkeypatch, percent):
     pairs, possible = [], ngram_join._possible
     monkeypatch.setattr(ngram_join, "_possible", lambda found, *rest: pairs.append(found.count()) or possible(found, *rest))
-    got = near_copies.near_copies(spark.createDataFrame(versions(), "doc_id bigint, text string"), percent=85).collect()
+    got = near_copies.near_copies(spark.createDataFrame(versions(), "doc_id bigint, text string"), percent=percent).collect()
     assert all(r.kept for r in got) and pairs[-1] <= 40
 
 
