@@ -7,8 +7,9 @@ ones whose sizes or parities rule out the overlap go before any whole set is rea
 
 Only groups are wanted, so a pair within a known group is never made: each set is first compared with two
 others for each part, and then only pairs between the groups found so far are left. Those must share one of
-their rarest n-grams too, which versions of a text that overlap too little hardly ever do. Documents with
-equal sets are one node throughout, however many there are.
+their rarest n-grams too, which versions of a text that overlap too little hardly ever do. A set that is still
+outside a large group is compared with a few of its sets first, and with all of them only if none is like it.
+Documents with equal sets are one node throughout, however many there are.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ DEALS = mix(np.arange(1, 5, dtype=np.uint64))
 PARITY = [f"parity{k}" for k in range(8)]
 SLICE_BYTES = 250_000
 HOT_ROWS = 10_000  # sets compared with one set that one task takes at most
+NEAREST = 12  # sets after each one, in the order of each rare n-gram, that are tried before all others
 FILTER_BITS = 1 << 25  # of the filter that tells which texts are needed
 
 _SEPARATORS = separator_table()
@@ -211,21 +213,58 @@ def _rare_ngrams(asked: DataFrame, texts: DataFrame, nodes: DataFrame, size: int
     return ranked.where("holders > 1").join(asked, "node").selectExpr("ngram", "root", "node", "n", reach).where(f"100 * reach >= {percent} * n")
 
 
-def _pairs_between_groups(
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows with the root of each node's group; a node without links is its own."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _rare_between_groups(
     parts: DataFrame, texts: DataFrame, nodes: DataFrame, roots: DataFrame, size: int, percent: int
 ) -> DataFrame:
-    """Pairs (a, b) of nodes in different groups that may overlap by `percent`; none that do are missing.
+    """The rarest n-grams of all nodes that share a part with another group.
 
     Versions of one text share many parts even if they overlap too little, and the more versions there are, the
-    more pairs they would make. But each has n-grams of its own then, which are its rarest. So of the nodes that
-    share a part with another group, only those are paired that share one of their rarest n-grams as well.
-    Groups are paired before their sets are, so the sets of one group never meet.
+    more pairs they would make. But each has n-grams of its own then, which are its rarest.
     """
-    rows = parts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = _rooted(parts, roots)
     mixed = rows.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("part")
     asked = rows.join(mixed, "part", "left_semi").select("node", "root").distinct().join(nodes.select("node", "n"), "node")
-    rare = _rare_ngrams(asked.transform(lambda x: written(x, "mixed")), texts, nodes, size, percent).transform(lambda x: written(x, "rare"))
+    return _rare_ngrams(asked.transform(lambda x: written(x, "mixed")), texts, nodes, size, percent)
 
+
+def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node with those of the next ones that are in other groups and may overlap, from rows sorted by n-gram."""
+    columns = ("ngram", "root", "node", "n", "reach")
+    last = [np.zeros(0, np.int64) for _ in columns]
+    for batch in batches:
+        rows = [np.r_[x, batch.column(c).to_numpy()] for x, c in zip(last, columns)]
+        last = [x[-NEAREST:] for x in rows]
+        ngram, root, node, n, reach = rows
+        for k in range(1, NEAREST + 1):
+            fits = (reach[k:] >= n[:-k]) & (reach[:-k] >= n[k:])
+            met = np.flatnonzero((ngram[k:] == ngram[:-k]) & (root[k:] != root[:-k]) & fits)
+            yield pa.record_batch({"a": node[met], "b": node[met + k]})
+
+
+def _few_between_groups(rare: DataFrame) -> DataFrame:
+    """A few pairs (a, b) of nodes in different groups for each rare n-gram of a node.
+
+    A set that belongs to a large group is like many of its sets, but maybe not like the most typical ones. Each
+    n-gram has its nodes in another order, so a node meets ever different ones. Nodes that could only be like
+    smaller ones are left to the other pairs. Sorting splits a very frequent
+    n-gram over tasks as well.
+    """
+    order = ["ngram", "place", "node"]
+    rows = rare.where("reach >= n").selectExpr("ngram", "xxhash64(ngram, node) AS place", "root", "node", "n", "reach")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_nearest, "a bigint, b bigint")
+
+
+def _pairs_between_groups(rare: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different groups that may overlap by `percent`; none that do are missing.
+
+    Only nodes that share one of their rarest n-grams are paired. Groups are paired before their sets are, so
+    the sets of one group never meet.
+    """
     groups = rare.groupBy("ngram", "root").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
     fits = "reach_a >= n_b AND reach_b >= n_a"
 
@@ -327,7 +366,13 @@ def similar_sets(docs: DataFrame, size: int, percent: int, marks: Marks | None =
     tried = _possible(first, nodes, percent).transform(saved)
     links = _confirmed(tried, texts, nodes, size, percent).transform(saved)
     roots = connected_components(links).transform(saved)
-    rest = _pairs_between_groups(parts, texts, nodes, roots, size, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
+    rare = _rare_between_groups(parts, texts, nodes, roots, size, percent).transform(lambda x: written(x, "rare"))
+    few = _possible(_few_between_groups(rare), nodes, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
+    if not few.isEmpty():
+        tried, links = tried.union(few), links.union(_confirmed(few, texts, nodes, size, percent)).transform(saved)
+        roots = connected_components(links).transform(saved)
+        rare = _rooted(rare.drop("root"), roots)
+    rest = _pairs_between_groups(rare, nodes, percent).join(tried, ["a", "b"], "left_anti").transform(saved)
     if not rest.isEmpty():
         roots = connected_components(links.union(_confirmed(rest, texts, nodes, size, percent))).transform(saved)
 

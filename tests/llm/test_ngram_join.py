@@ -108,6 +108,21 @@ def test_versions_that_overlap_too_little_are_not_paired(spark, monkeypatch):
     assert all(r.component_id == r.doc_id for r in got) and pairs[-1] <= 40
 
 
+def test_sets_outside_a_large_group_do_not_meet_all_of_it(spark, monkeypatch):
+    """Versions of a text are linked if one of their two own words stands at the same place, which a third of all pairs do."""
+    random, rows = np.random.default_rng(11), []
+    for i in range(600):
+        words = [f"w{k}" for k in range(200)]
+        for at in random.choice(12, 2, replace=False):
+            words[10 + 15 * at] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    pairs, possible = [], ngram_join._possible
+    monkeypatch.setattr(ngram_join, "_possible", lambda found, *rest: pairs.append(found.distinct().count()) or possible(found, *rest))
+    monkeypatch.setattr(ngram_join, "_first_pairs", lambda parts: parts.selectExpr("node AS a", "node AS b").limit(0))
+    got = ngram_join.similar_sets(spark.createDataFrame(rows, "doc_id bigint, text string"), size=4, percent=85).collect()
+    assert {r.component_id for r in got} == {0} and sum(pairs) <= 60_000
+
+
 def test_only_texts_in_question_are_moved(spark):
     texts = spark.range(20_000).selectExpr("id AS doc_id", "cast(id AS string) AS text", "xxhash64(cast(id AS string)) AS text_key")
     asked = texts.where("doc_id % 100 = 0")
