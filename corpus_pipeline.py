@@ -1,6 +1,7 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
-Each stage takes (spark, docs, tables_dir) and works on all that the stage before it kept.
+Each stage takes (spark, docs, tables_dir) and works on all that the stage before it kept. Stages that read texts
+in Python limit the session's batches for good, as most of their work is done when the result is written.
 """
 
 from __future__ import annotations
@@ -8,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.llm import exact_copies, near_copies, packing, queries, secrets, toxicity
-from listingflow.session import run_folder
+from listingflow.session import limit_batches, run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that don't score as toxic; insults are learned from the labelled ones."""
+    limit_batches(spark)
     learned = toxicity.learn_insults(docs, queries.training_labels(spark, tables_dir))
     return toxicity.drop_toxic(docs, toxicity.Grammar([*toxicity.INSULTS, *learned]))
 
@@ -29,11 +31,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets replaced by their kind."""
+    limit_batches(spark)
     return secrets.redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
+    limit_batches(spark)
     return packing.pack_documents(docs)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from listingflow.llm import ngram_join
@@ -128,3 +129,15 @@ def test_only_texts_in_question_are_moved(spark):
     asked = texts.where("doc_id % 100 = 0")
     left = {r.doc_id for r in ngram_join._needed(texts, asked.select("text_key")).select("doc_id").collect()}
     assert left >= set(range(0, 20_000, 100)) and len(left) <= 210
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    texts, key, sizes = spark.range(0, 8000, 1, 1).selectExpr("repeat('word ', 400) AS text"), "spark.sql.execution.arrow.maxBytesPerBatch", []
+
+    def pairs(nodes):
+        sizes.extend(r.n for r in texts.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n bigint").collect())
+        return nodes.selectExpr("node AS a", "node AS b")
+
+    before = spark.conf.get(key)
+    ngram_join.similar_sets(texts.selectExpr("1 AS doc_id", "text").limit(10), size=4, percent=85, more_pairs=pairs)
+    assert sum(sizes) >= 16_000_000 and max(sizes) <= 3_000_000 and spark.conf.get(key) == before
